@@ -40,13 +40,16 @@ def hash_buckets(col: str, bits: int = 6) -> Column:
 
 def running_totals(df: DataFrame, order: Sequence[str], values: Sequence[str],
                    partition: Sequence[str] = (), bucket: Column | None = None,
-                   buckets: int = DEFAULT_BUCKETS, suffix: str = "_cum") -> DataFrame:
+                   buckets: int = DEFAULT_BUCKETS, suffix: str = "_cum",
+                   few_partitions: bool | None = None) -> DataFrame:
     """Add ``<value><suffix>``: inclusive running sums of ``values`` in ascending
     ``order`` within each ``partition``.
 
     ``order`` must be unique within a partition. ``bucket`` must not decrease
     along ``order``; by default it comes from :func:`with_value_buckets` on
-    the first order column.
+    the first order column. The offsets table has one row per (partition,
+    bucket); it is broadcast when there is no partition or when
+    ``few_partitions`` says the partitions are few (such as two classes).
     """
     order, values, partition = list(order), list(values), list(partition)
     if bucket is None:
@@ -59,7 +62,7 @@ def running_totals(df: DataFrame, order: Sequence[str], values: Sequence[str],
     offsets = sums.select(*partition, "_bucket", *[
         F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values
     ])
-    if not partition:
+    if few_partitions if few_partitions is not None else not partition:
         offsets = F.broadcast(offsets)
     joined = b.join(offsets, on=[*partition, "_bucket"], how="inner")
     upto = (Window.partitionBy(*partition, "_bucket").orderBy(*order)
