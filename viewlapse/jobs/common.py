@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlapse import settings
-from viewlapse.operators.windows import attach_bounds, observation_bounds
+from viewlapse.operators.windows import attach_bounds, observation_bounds, observation_span
 from viewlapse.plans.sessions import clean_log, current_titles, enrich_sessions
+from viewlapse.session import materialize
 from viewlapse.sources import read_movies, read_subscribers, read_watch_history
 
 
@@ -44,3 +45,17 @@ def received_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog-joined log rows with user and time present, repeated sessions kept."""
     raw = log(spark, data_dir).dropna(subset=["user_id", "watch_date"])
     return enrich_sessions(raw, current_titles(movies(spark, data_dir)))
+
+
+def recent_joined_sessions(spark: SparkSession, data_dir: str,
+                           horizons=settings.HORIZONS) -> DataFrame:
+    """Joined sessions that can fall in a feature or label window of
+    ``horizons``, materialised once for jobs that aggregate them many
+    times (vocabularies, features, labels, thresholds)."""
+    return materialize(observation_span(joined_sessions(spark, data_dir), horizons))
+
+
+def recent_received_rows(spark: SparkSession, data_dir: str,
+                         horizons=(settings.HORIZON_DAYS,)) -> DataFrame:
+    """Catalog-joined received rows of the recent span, materialised once."""
+    return materialize(observation_span(received_rows(spark, data_dir), horizons))

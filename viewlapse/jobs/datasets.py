@@ -16,7 +16,7 @@ from viewlapse.plans.datasets import (
 def churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full table for horizons 14 and 30, stacked; a share column that
     exists for one horizon only is NULL for the other."""
-    sessions = common.joined_sessions(spark, data_dir)
+    sessions = common.recent_joined_sessions(spark, data_dir, settings.HORIZONS)
     tables = [full_table(sessions, h) for h in settings.HORIZONS]
     out = tables[0]
     for t in tables[1:]:
@@ -26,10 +26,10 @@ def churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact model table at the 14-day horizon."""
-    return compact_table(common.joined_sessions(spark, data_dir))
+    return compact_table(common.recent_joined_sessions(spark, data_dir, (settings.HORIZON_DAYS,)))
 
 
 def preference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact table enriched with row-weighted genre and device preferences."""
-    compact = compact_table(common.joined_sessions(spark, data_dir))
-    return enrich(compact, common.received_rows(spark, data_dir))
+    compact = compact_table(common.recent_joined_sessions(spark, data_dir, (settings.HORIZON_DAYS,)))
+    return enrich(compact, common.recent_received_rows(spark, data_dir, (settings.HORIZON_DAYS,)))

@@ -85,7 +85,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compact(spark, data_dir) -> DataFrame:
-    table = compact_dataset(common.joined_sessions(spark, data_dir))
+    table = compact_dataset(common.recent_joined_sessions(spark, data_dir, (H,)))
     require_two_classes(table.withColumn("horizon_days", F.lit(H)))
     return table
 
@@ -129,4 +129,4 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models on the full table at horizons 14 and 30."""
-    return plans.compare_horizons(common.joined_sessions(spark, data_dir))
+    return plans.compare_horizons(common.recent_joined_sessions(spark, data_dir, settings.HORIZONS))

@@ -216,7 +216,7 @@ def genre_share_threshold_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 34 behaviour features per user at the 14-day horizon, missing values kept."""
-    sessions = common.joined_sessions(spark, data_dir)
+    sessions = common.recent_joined_sessions(spark, data_dir, (H,))
     bounds = observation_bounds(sessions, [H])
     return build_user_features(sessions, bounds).drop("horizon_days", "sessions_in_horizon", "churn")
 

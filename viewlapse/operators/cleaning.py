@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlapse import settings
@@ -41,21 +41,28 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str = "ingest
     """Keep the row with the largest ``order`` for each key: the last received.
 
     Arrival order, not event time, decides, so a resend replaces the
-    original even when its timestamp is older. Spark plans the
-    ``row_number() == 1`` filter as a window group limit, which drops
-    superseded rows inside each map task before the shuffle on the key.
-    Rows tied on ``order`` are full copies, so either one may survive.
+    original even when its timestamp is older. Rows tied on ``order`` are
+    full copies, so either one may survive.
+
+    The rows are hash-partitioned on the key first and ranked after the
+    shuffle. Left alone, Spark would also rank every input split before the
+    shuffle (a partial window group limit), a full sort of the input that
+    removes only the few copies that happen to share a split; resends
+    mostly arrive in later files, so that sort costs more than it saves.
     """
+    return _first_in_order(df, key, F.col(order).desc())
+
+
+def _first_in_order(df: DataFrame, key, ordering: Column) -> DataFrame:
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    w = Window.partitionBy(*keys).orderBy(ordering)
+    ranked = df.repartition(*keys).withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 def first_per_key(df: DataFrame, key: str | Sequence[str], order: str = "ingest_seq") -> DataFrame:
     """Keep the row with the smallest ``order`` for each key (NULL keys form one group)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return _first_in_order(df, key, F.col(order).asc())
 
 
 def current_catalog(movies: DataFrame, key: str = "movie_id", version: str = "added_to_platform",

@@ -53,6 +53,23 @@ def attach_bounds(sessions: DataFrame, bounds: DataFrame, time_col: str = "watch
     })
 
 
+def observation_span(sessions: DataFrame, horizons: Sequence[int] = (settings.HORIZON_DAYS,),
+                     window_days: int = settings.FEATURE_WINDOW_DAYS,
+                     time_col: str = "watch_date") -> DataFrame:
+    """The sessions that can fall in a feature or label window of any of
+    ``horizons``: those later than ``T - (max H + W) days``.
+
+    ``T`` stays the latest session time, so bounds computed on the result
+    equal those of the whole log (except ``first_date``). The latest time is
+    a scalar subquery, so the filter is one lazy plan; on a two-year log
+    with the default windows it keeps about a twelfth of the rows, which is
+    what makes it worth materialising once for many reports.
+    """
+    last = sessions.select(F.max(time_col)).scalar()
+    span = max(int(h) for h in horizons) + int(window_days)
+    return sessions.where(F.col(time_col) > last - days(span))
+
+
 def feature_window(sessions: DataFrame, bounds: DataFrame, time_col: str = "watch_date") -> DataFrame:
     """Sessions inside the feature window of each horizon."""
     return attach_bounds(sessions, bounds, time_col, include_label=False)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,20 +35,25 @@ def build_session(master: str | None = None, app_name: str = "viewlapse",
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``, if any."""
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        spark.sparkContext.setCheckpointDir(path)
     return path or None
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a table that several jobs reuse.
-
-    With a shared checkpoint folder configured the table is checkpointed
-    there, so a lost executor does not force recomputation from the raw
-    files; otherwise it is persisted to memory and disk, which keeps the
-    lineage for recovery.
+    """Compute a table that several jobs reuse once, and cut its lineage.
+
+    With a shared checkpoint folder configured the table is written there
+    as Parquet (a fresh folder per call) and read back, so later plans
+    start from files: a lost executor costs a re-read, not a re-run of the
+    upstream shuffles, and the optimizer sees the real size of the table
+    when it chooses join strategies. Without one it is persisted to memory
+    and disk, which keeps the lineage for recovery.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    base = checkpoint_dir(spark)
+    if base:
+        path = os.path.join(base, f"viewlapse-{uuid.uuid4().hex}")
+        df.write.mode("error").parquet(path)
+        return spark.read.parquet(path)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
