@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlapse import settings
@@ -41,28 +41,34 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str = "ingest
     """Keep the row with the largest ``order`` for each key: the last received.
 
     Arrival order, not event time, decides, so a resend replaces the
-    original even when its timestamp is older. Rows tied on ``order`` are
-    full copies, so either one may survive.
-
-    The rows are hash-partitioned on the key first and ranked after the
-    shuffle. Left alone, Spark would also rank every input split before the
-    shuffle (a partial window group limit), a full sort of the input that
-    removes only the few copies that happen to share a split; resends
-    mostly arrive in later files, so that sort costs more than it saves.
+    original even when its timestamp is older. Rows tied on ``order`` must
+    be full copies (either one may survive). NULL keys form one group.
     """
-    return _first_in_order(df, key, F.col(order).desc())
-
-
-def _first_in_order(df: DataFrame, key, ordering: Column) -> DataFrame:
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(ordering)
-    ranked = df.repartition(*keys).withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("_rn") == 1).drop("_rn")
+    return _first_in_order(df, key, order, last=True)
 
 
 def first_per_key(df: DataFrame, key: str | Sequence[str], order: str = "ingest_seq") -> DataFrame:
     """Keep the row with the smallest ``order`` for each key (NULL keys form one group)."""
-    return _first_in_order(df, key, F.col(order).asc())
+    return _first_in_order(df, key, order, last=False)
+
+
+def _first_in_order(df: DataFrame, key, order: str, last: bool) -> DataFrame:
+    """One row per key, chosen by ``order``, using hash aggregates only.
+
+    Copies (equal key and ``order``) collapse first, combined inside each
+    map task, so a huge group of copies never reaches one task whole. The
+    winning ``order`` per key comes from a narrow aggregate that is also
+    combined map-side, and the semi-join back is partitioned on (key,
+    order), so the versions of one hot key spread over many tasks. No step
+    sorts a whole key's rows.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    distinct = df.dropDuplicates([*keys, order])
+    pick = F.max(order) if last else F.min(order)
+    chosen = distinct.groupBy(*keys).agg(pick.alias(order))
+    a, b = distinct.alias("_rows"), chosen.alias("_pick")
+    cond = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_pick.{c}")) for c in [*keys, order]]
+    return a.join(b, on=cond, how="left_semi").select(*[F.col(f"_rows.`{c}`") for c in df.columns])
 
 
 def current_catalog(movies: DataFrame, key: str = "movie_id", version: str = "added_to_platform",
