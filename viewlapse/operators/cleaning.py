@@ -53,22 +53,18 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: str = "ingest_
 
 
 def _first_in_order(df: DataFrame, key, order: str, last: bool) -> DataFrame:
-    """One row per key, chosen by ``order``, using hash aggregates only.
-
-    Copies (equal key and ``order``) collapse first, combined inside each
-    map task, so a huge group of copies never reaches one task whole. The
-    winning ``order`` per key comes from a narrow aggregate that is also
-    combined map-side, and the semi-join back is partitioned on (key,
-    order), so the versions of one hot key spread over many tasks. No step
-    sorts a whole key's rows.
+    """One row per key, chosen by ``order``, in a single shuffle.
+
+    ``row_number() = 1`` over (key ordered by ``order``) is planned with a
+    partial group limit before the exchange: every map task keeps only its
+    own best row per key, so a hot key (or a pile of copies) sends at most
+    one row per map task across the network and the final window sees a
+    handful of rows per key, never the whole group.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    distinct = df.dropDuplicates([*keys, order])
-    pick = F.max(order) if last else F.min(order)
-    chosen = distinct.groupBy(*keys).agg(pick.alias(order))
-    a, b = distinct.alias("_rows"), chosen.alias("_pick")
-    cond = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_pick.{c}")) for c in [*keys, order]]
-    return a.join(b, on=cond, how="left_semi").select(*[F.col(f"_rows.`{c}`") for c in df.columns])
+    rank = F.col(order).desc() if last else F.col(order).asc()
+    w = Window.partitionBy(*keys).orderBy(rank)
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def current_catalog(movies: DataFrame, key: str = "movie_id", version: str = "added_to_platform",
