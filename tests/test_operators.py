@@ -8,12 +8,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from viewlapse.operators.cleaning import current_catalog, latest_per_key
 from viewlapse.operators.labels import enforce_label_agreement
 from viewlapse.operators.metrics import average_precision, classification_report, roc_auc
 from viewlapse.operators.ranking import exact_percentiles, running_max_before, running_totals
 from viewlapse.operators.sampling import stratified_folds, stratified_split
+from viewlapse.plans.sessions import clean_log, recent_clean_sessions
 from viewlapse.sources.tables import MOVIES_SCHEMA, conform_schema
 
 
@@ -26,6 +28,32 @@ def test_latest_per_key_uses_arrival_order(spark):
     assert got == {"s1": (dt.datetime(2024, 4, 1), 7), "s2": (dt.datetime(2024, 5, 2), 3), "s3": (None, 9)}
 
 
+def test_recent_clean_sessions_match_dedup_then_filter(spark):
+    """Brute force: deduplicate every session by arrival, then keep the
+    recent span. Odd rows: a recent record replaced by an older-dated
+    resend, exact copies, a session whose last record lacks its user, and
+    a row without a session."""
+    t = dt.datetime
+    rows = [
+        ("s1", "u1", t(2024, 6, 30), 1), ("s1", "u1", t(2024, 1, 1), 2),
+        ("s2", "u1", t(2024, 6, 29), 3), ("s2", "u1", t(2024, 6, 29), 3),
+        ("s3", "u2", t(2024, 5, 1), 4), ("s3", "u2", t(2024, 6, 28), 5),
+        ("s4", "u2", t(2024, 6, 27), 6), ("s4", None, t(2024, 6, 27), 9),
+        ("s5", "u3", t(2024, 7, 1, 12), 7), ("s6", "u3", t(2024, 6, 1, 12), 8),
+        (None, "u3", t(2024, 7, 2), 10),
+    ]
+    df = spark.createDataFrame(rows, "session_id string, user_id string, watch_date timestamp_ntz, "
+                                     "ingest_seq long").withColumn("watch_duration_minutes", F.lit(1.0))
+    for span in (1, 3, 30, 400):
+        got = sorted(r.ingest_seq for r in recent_clean_sessions(df, span).collect())
+        clean = clean_log(df).collect()
+        last = max(r.watch_date for r in clean)
+        want = sorted(r.ingest_seq for r in clean if r.watch_date > last - dt.timedelta(days=span))
+        assert got == want, span
+    empty = df.where(F.lit(False))
+    assert recent_clean_sessions(empty, 30).count() == 0
+
+
 def test_current_catalog_prefers_undated_then_latest_then_last(spark):
     d = dt.date
     rows = [("m1", d(2024, 1, 1), 1), ("m1", None, 2), ("m1", d(2025, 1, 1), 3),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewlapse import settings
 from viewlapse.operators.windows import attach_bounds, observation_bounds, observation_span
-from viewlapse.plans.sessions import clean_log, current_titles, enrich_sessions
+from viewlapse.plans.sessions import clean_log, current_titles, enrich_sessions, recent_clean_sessions
 from viewlapse.session import materialize
 from viewlapse.sources import read_movies, read_subscribers, read_watch_history
 
@@ -35,12 +35,27 @@ def joined_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_sessions(spark: SparkSession, data_dir: str, horizons=(settings.HORIZON_DAYS,),
                       with_titles: bool = True, include_label: bool = True) -> DataFrame:
-    """Sessions paired with each horizon whose feature or label window holds them."""
-    sessions = joined_sessions(spark, data_dir) if with_titles else clean_sessions(spark, data_dir)
+    """Sessions paired with each horizon whose feature or label window holds
+    them, from the recent span materialised once, so the many branches of a
+    report read a small table instead of re-deduplicating the log."""
+    if with_titles:
+        sessions = recent_joined_sessions(spark, data_dir, horizons)
+    else:
+        sessions = recent_sessions(spark, data_dir, horizons)
     bounds = observation_bounds(sessions, horizons)
     return attach_bounds(sessions, bounds, include_label=include_label)
 
 
+def _span_days(horizons) -> int:
+    return max(int(h) for h in horizons) + settings.FEATURE_WINDOW_DAYS
+
+
+def recent_sessions(spark: SparkSession, data_dir: str, horizons=settings.HORIZONS) -> DataFrame:
+    """Clean sessions that can fall in a feature or label window of
+    ``horizons``, materialised once."""
+    return materialize(recent_clean_sessions(log(spark, data_dir), _span_days(horizons)))
+
+
 def received_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog-joined log rows with user and time present, repeated sessions kept."""
     raw = log(spark, data_dir).dropna(subset=["user_id", "watch_date"])
@@ -51,8 +66,10 @@ def recent_joined_sessions(spark: SparkSession, data_dir: str,
                            horizons=settings.HORIZONS) -> DataFrame:
     """Joined sessions that can fall in a feature or label window of
     ``horizons``, materialised once for jobs that aggregate them many
-    times (vocabularies, features, labels, thresholds)."""
-    return materialize(observation_span(joined_sessions(spark, data_dir), horizons))
+    times (vocabularies, features, labels, thresholds). Only the recent
+    span of the log is deduplicated whole and joined to the catalog."""
+    recent = recent_clean_sessions(log(spark, data_dir), _span_days(horizons))
+    return materialize(enrich_sessions(recent, current_titles(movies(spark, data_dir))))
 
 
 def recent_received_rows(spark: SparkSession, data_dir: str,

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlapse.functions import nan_to_null
+from viewlapse.functions import days, nan_to_null
 from viewlapse.operators.cleaning import (
     LOG_KEYS,
     LOG_MEASURES,
@@ -46,6 +46,32 @@ def clean_log(log: DataFrame, keys: Sequence[str] = LOG_KEYS) -> DataFrame:
         "watch_duration_minutes", nan_to_null("watch_duration_minutes"))
 
 
+def recent_clean_sessions(log: DataFrame, span_days: int, keys: Sequence[str] = LOG_KEYS,
+                          time_col: str = "watch_date") -> DataFrame:
+    """The rows of :func:`clean_log` whose time is later than ``T - span_days``,
+    where ``T`` is the latest clean session time; exactly
+    ``clean_log(log).where(time > T - span_days)``.
+
+    Only the recent rows are shuffled whole. ``T`` comes from a dedup of
+    three narrow columns, and each session's final arrival number from a
+    hash aggregate combined in every map task; a recent row is kept when
+    it is its session's final arrival, so an older-dated resend received
+    later still replaces it. ``T`` reaches the Spark driver as one value
+    and the time filter becomes a literal that the Parquet scan can use to
+    skip row groups. An empty log gives no rows.
+    """
+    kept = drop_null_keys(log, keys)
+    narrow = latest_per_key(kept.select("session_id", "ingest_seq", time_col), "session_id")
+    last = narrow.agg(F.max(time_col).cast("string").alias("t")).first()["t"]
+    if last is None:
+        return clean_log(log, keys).where(F.lit(False))
+    since = F.lit(last).cast(log.schema[time_col].dataType) - days(int(span_days))
+    final = kept.groupBy("session_id").agg(F.max("ingest_seq").alias("ingest_seq"))
+    recent = kept.where(F.col(time_col) > since).join(final, on=["session_id", "ingest_seq"], how="left_semi")
+    return latest_per_key(recent, "session_id").select(*log.columns).withColumn(
+        "watch_duration_minutes", nan_to_null("watch_duration_minutes"))
+
+
 def current_titles(movies: DataFrame, undated_first: bool = True) -> DataFrame:
     """One version per title, runtime NULL unless positive, flag as integer."""
     return normalize_catalog(current_catalog(movies, undated_first=undated_first))
