@@ -60,14 +60,18 @@ def observation_span(sessions: DataFrame, horizons: Sequence[int] = (settings.HO
     ``horizons``: those later than ``T - (max H + W) days``.
 
     ``T`` stays the latest session time, so bounds computed on the result
-    equal those of the whole log (except ``first_date``). The latest time is
-    a scalar subquery, so the filter is one lazy plan; on a two-year log
-    with the default windows it keeps about a twelfth of the rows, which is
-    what makes it worth materialising once for many reports.
+    equal those of the whole log (except ``first_date``). ``T`` is computed
+    first and reaches the Spark driver as one value, so the filter is a
+    literal that Parquet scans push down and use to skip row groups; on a
+    two-year log with the default windows it keeps about a twelfth of the
+    rows. An empty input gives no rows.
     """
-    last = sessions.select(F.max(time_col)).scalar()
+    last = sessions.agg(F.max(time_col).cast("string").alias("t")).first()["t"]
+    if last is None:
+        return sessions.where(F.lit(False))
     span = max(int(h) for h in horizons) + int(window_days)
-    return sessions.where(F.col(time_col) > last - days(span))
+    since = F.lit(last).cast(sessions.schema[time_col].dataType) - days(span)
+    return sessions.where(F.col(time_col) > since)
 
 
 def feature_window(sessions: DataFrame, bounds: DataFrame, time_col: str = "watch_date") -> DataFrame:
