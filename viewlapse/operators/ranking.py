@@ -74,7 +74,8 @@ def running_totals(df: DataFrame, order: Sequence[str], values: Sequence[str],
 
 
 def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float],
-                      partition: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      partition: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                      few_partitions: bool = False) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``col`` per ``partition``.
 
     The value at probability ``p`` sits at position ``p (n - 1)`` of the
@@ -83,12 +84,16 @@ def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float],
     default). Values are first counted per distinct value, then located by
     running counts, so no task holds a whole group. Returns
     ``partition..., prob, value``; a partition without values gets no rows.
+    ``few_partitions`` says the partitions are bounded by parameters (such
+    as horizons times a top-k vocabulary): the per-partition offsets and
+    targets are then broadcast instead of shuffled.
     """
     partition = list(partition)
     x = F.col(col).cast("double")
     counts = (df.where(x.isNotNull() & ~F.isnan(x))
               .groupBy(*partition, x.alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-    cum = running_totals(counts, ["_v"], ["_n"], partition, buckets=buckets)
+    cum = running_totals(counts, ["_v"], ["_n"], partition, buckets=buckets,
+                         few_partitions=few_partitions or not partition)
     totals = counts.groupBy(*partition).agg(F.sum("_n").alias("_total"))
     spark = df.sparkSession
     prob_df = spark.createDataFrame([(float(p),) for p in probs], "prob double")
@@ -96,7 +101,7 @@ def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float],
                .withColumn("_pos", F.col("prob") * (F.col("_total") - 1))
                .withColumn("_lo", F.floor("_pos").cast("bigint"))
                .withColumn("_hi", F.ceil("_pos").cast("bigint")))
-    if not partition:
+    if few_partitions or not partition:
         targets = F.broadcast(targets)
     cond = [(F.col("_lo") < F.col("_n_cum")) & (F.col("_hi") >= F.col("_n_cum") - F.col("_n"))]
     if partition:
@@ -113,9 +118,9 @@ def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float],
 
 
 def exact_median(df: DataFrame, col: str, partition: Sequence[str] = (),
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int = DEFAULT_BUCKETS, few_partitions: bool = False) -> DataFrame:
     """Exact median of ``col`` per ``partition``: ``partition..., value``."""
-    return exact_percentiles(df, col, [0.5], partition, buckets).drop("prob")
+    return exact_percentiles(df, col, [0.5], partition, buckets, few_partitions).drop("prob")
 
 
 def running_max_before(df: DataFrame, order: str, value: str, name: str = "max_before",
