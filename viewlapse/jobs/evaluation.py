@@ -19,6 +19,7 @@ from viewlapse.operators.labels import require_two_classes
 from viewlapse.operators.sampling import stratified_folds as folds_of, stratified_split as split_of
 from viewlapse.plans import evaluation as plans
 from viewlapse.plans.datasets import compact_dataset
+from viewlapse.session import materialize
 
 H = settings.HORIZON_DAYS
 
@@ -85,7 +86,10 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compact(spark, data_dir) -> DataFrame:
-    table = compact_dataset(common.recent_joined_sessions(spark, data_dir, (H,)))
+    """The compact training table, materialised once: the class check, the
+    split, the folds and every fit read it instead of recomputing the
+    per-user features."""
+    table = materialize(compact_dataset(common.recent_joined_sessions(spark, data_dir, (H,))))
     require_two_classes(table.withColumn("horizon_days", F.lit(H)))
     return table
 

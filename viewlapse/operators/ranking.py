@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Largest group whose percentiles Spark's own aggregate may compute in one buffer.
+SMALL_GROUP_ROWS = 10_000
 
 
 def with_value_buckets(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS,
@@ -75,39 +77,63 @@ def running_totals(df: DataFrame, order: Sequence[str], values: Sequence[str],
 
 def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float],
                       partition: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                      few_partitions: bool = False) -> DataFrame:
+                      few_partitions: bool = False,
+                      small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``col`` per ``partition``.
 
     The value at probability ``p`` sits at position ``p (n - 1)`` of the
     sorted non-null, non-NaN values, interpolated between the neighbouring
     order statistics (the rule of Spark's ``percentile`` and NumPy's
-    default). Values are first counted per distinct value, then located by
-    running counts, so no task holds a whole group. Returns
-    ``partition..., prob, value``; a partition without values gets no rows.
-    ``few_partitions`` says the partitions are bounded by parameters (such
-    as horizons times a top-k vocabulary): the per-partition offsets and
-    targets are then broadcast instead of shuffled.
+    default). Returns ``partition..., prob, value``; a partition without
+    values gets no rows.
+
+    With many partitions (such as one per user), groups of at most
+    ``small_group_rows`` values use Spark's ``percentile`` aggregate, whose
+    buffer is bounded by that size; larger groups take the running-count
+    path, where values are counted per distinct value and located by
+    running counts, so no task holds a whole group. ``few_partitions`` says
+    the partitions are bounded by parameters (such as horizons times a
+    top-k vocabulary): all values take the running-count path, with the
+    per-partition offsets and targets broadcast instead of shuffled.
     """
     partition = list(partition)
     x = F.col(col).cast("double")
-    counts = (df.where(x.isNotNull() & ~F.isnan(x))
-              .groupBy(*partition, x.alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-    cum = running_totals(counts, ["_v"], ["_n"], partition, buckets=buckets,
-                         few_partitions=few_partitions or not partition)
+    valid = df.where(x.isNotNull() & ~F.isnan(x)).select(*partition, x.alias("_x"))
+    if not partition or few_partitions or not small_group_rows:
+        return _running_percentiles(valid, probs, partition, buckets, few_partitions or not partition)
+    sizes = valid.groupBy(*partition).agg(F.count(F.lit(1)).alias("_size"))
+    small = valid.join(sizes.where(F.col("_size") <= small_group_rows).select(*partition),
+                       on=partition, how="left_semi")
+    large = valid.join(sizes.where(F.col("_size") > small_group_rows).select(*partition),
+                       on=partition, how="left_semi")
+    wanted = F.array(*[F.lit(float(p)) for p in probs])
+    direct = (small.groupBy(*partition).agg(F.percentile("_x", [float(p) for p in probs]).alias("_vals"))
+              .select(*partition, F.explode(F.arrays_zip(wanted.alias("prob"), F.col("_vals").alias("value")))
+                      .alias("_pv"))
+              .select(*partition, "_pv.prob", "_pv.value"))
+    return direct.unionByName(_running_percentiles(large, probs, partition, buckets, False))
+
+
+def _running_percentiles(valid: DataFrame, probs: Sequence[float], partition: list[str],
+                         buckets: int, broadcast_small: bool) -> DataFrame:
+    """Percentiles of ``_x`` per ``partition`` from running counts of its
+    distinct values (see :func:`exact_percentiles`)."""
+    counts = valid.groupBy(*partition, F.col("_x").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    cum = running_totals(counts, ["_v"], ["_n"], partition, buckets=buckets, few_partitions=broadcast_small)
     totals = counts.groupBy(*partition).agg(F.sum("_n").alias("_total"))
-    spark = df.sparkSession
+    spark = valid.sparkSession
     prob_df = spark.createDataFrame([(float(p),) for p in probs], "prob double")
     targets = (totals.crossJoin(F.broadcast(prob_df))
                .withColumn("_pos", F.col("prob") * (F.col("_total") - 1))
                .withColumn("_lo", F.floor("_pos").cast("bigint"))
                .withColumn("_hi", F.ceil("_pos").cast("bigint")))
-    if few_partitions or not partition:
+    if broadcast_small:
         targets = F.broadcast(targets)
-    cond = [(F.col("_lo") < F.col("_n_cum")) & (F.col("_hi") >= F.col("_n_cum") - F.col("_n"))]
+    cond = (F.col("_lo") < F.col("_n_cum")) & (F.col("_hi") >= F.col("_n_cum") - F.col("_n"))
     if partition:
-        joined = cum.join(targets, on=partition, how="inner").where(cond[0])
+        joined = cum.join(targets, on=partition, how="inner").where(cond)
     else:
-        joined = cum.join(targets, on=cond[0], how="inner")
+        joined = cum.join(targets, on=cond, how="inner")
     picked = joined.groupBy(*partition, "prob", "_pos", "_lo").agg(
         F.min("_v").alias("_v_lo"), F.max("_v").alias("_v_hi"))
     frac = F.col("_pos") - F.col("_lo")
