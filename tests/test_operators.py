@@ -54,6 +54,27 @@ def test_recent_clean_sessions_match_dedup_then_filter(spark):
     assert recent_clean_sessions(empty, 30).count() == 0
 
 
+def test_dedup_with_one_hot_session(spark):
+    """One session holds a third of the rows, spread over many input
+    partitions and including copies of its last record."""
+    t = dt.datetime
+    hot = [("hot", "u0", t(2024, 6, 1) + dt.timedelta(minutes=i % 97), i) for i in range(1, 601)]
+    hot += [hot[-1]] * 3
+    rest = [(f"s{i}", f"u{i % 7}", t(2024, 6, 1 + i % 20), 1000 + i) for i in range(1200)]
+    df = (spark.createDataFrame(hot + rest, "session_id string, user_id string, watch_date timestamp_ntz, "
+                                           "ingest_seq long")
+          .repartition(16).withColumn("watch_duration_minutes", F.lit(1.0)))
+    out = latest_per_key(df, "session_id").collect()
+    assert len(out) == 1201
+    hot_rows = [r for r in out if r.session_id == "hot"]
+    assert [(r.ingest_seq, r.watch_date) for r in hot_rows] == [(600, t(2024, 6, 1) + dt.timedelta(minutes=600 % 97))]
+    recent = recent_clean_sessions(df, 5).collect()
+    clean = clean_log(df).collect()
+    last = max(r.watch_date for r in clean)
+    assert sorted(r.ingest_seq for r in recent) == sorted(
+        r.ingest_seq for r in clean if r.watch_date > last - dt.timedelta(days=5))
+
+
 def test_current_catalog_prefers_undated_then_latest_then_last(spark):
     d = dt.date
     rows = [("m1", d(2024, 1, 1), 1), ("m1", None, 2), ("m1", d(2025, 1, 1), 3),
