@@ -26,12 +26,14 @@ H = settings.HORIZON_DAYS
 
 def labelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled users at the 14-day horizon with recency and 30-day session
-    count, and the rule score ``recency_days / 30``."""
+    count, and the rule score ``recency_days / 30``; materialised once,
+    since every metric reads it several times (class totals, running
+    counts, thresholds)."""
     windowed = common.windowed_sessions(spark, data_dir, (H,), with_titles=False)
     users = user_behaviour(windowed, windows=(settings.FEATURE_WINDOW_DAYS,))
-    return users.select("user_id", "churn", "recency_days", "sessions_30d",
-                        (F.col("recency_days") / 30.0).alias("score"),
-                        ((F.col("recency_days") / 30.0) > 0.5).cast("int").alias("predicted"))
+    return materialize(users.select("user_id", "churn", "recency_days", "sessions_30d",
+                                    (F.col("recency_days") / 30.0).alias("score"),
+                                    ((F.col("recency_days") / 30.0) > 0.5).cast("int").alias("predicted")))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
