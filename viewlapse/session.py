@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark import StorageLevel
@@ -38,6 +37,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return path or None
 
 
+_written: dict[str, list[str]] = {}
+_persisted: dict[str, list[DataFrame]] = {}
+
+
+def scratch_path(spark: SparkSession, label: str = "table") -> str:
+    """A new path in storage that all executors share, deleted again by :func:`release`.
+
+    It lies in the folder of ``spark.checkpoint.dir``, or in the warehouse when that is unset.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    path = f"{base.rstrip('/')}/viewlapse-{label}-{uuid.uuid4().hex}"
+    _written.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table that several jobs reuse once, and cut its lineage.
 
@@ -46,14 +60,31 @@ def materialize(df: DataFrame) -> DataFrame:
     start from files: a lost executor costs a re-read, not a re-run of the
     upstream shuffles, and the optimizer sees the real size of the table
     when it chooses join strategies. Without one it is persisted to memory
-    and disk, which keeps the lineage for recovery.
+    and disk, which keeps the lineage for recovery. :func:`release` frees both.
     """
     spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if base:
-        path = os.path.join(base, f"viewlapse-{uuid.uuid4().hex}")
-        df.write.mode("error").parquet(path)
-        return spark.read.parquet(path)
+    if checkpoint_dir(spark):
+        path = scratch_path(spark)
+        df.write.mode("error").option("compression", "zstd").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
+    _persisted.setdefault(spark.sparkContext.applicationId, []).append(kept)
     return kept
+
+
+def release(spark: SparkSession) -> int:
+    """Free what :func:`materialize` and :func:`scratch_path` made for this application.
+
+    Call it once the results that read those tables are written. Returns how
+    many tables were freed.
+    """
+    app = spark.sparkContext.applicationId
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths, frames = _written.pop(app, []), _persisted.pop(app, [])
+    for path in paths:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(conf).delete(target, True)
+    for frame in frames:
+        frame.unpersist()
+    return len(paths) + len(frames)
