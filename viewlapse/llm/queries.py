@@ -7,13 +7,16 @@ names; ``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlapse.llm import language, near_duplicates, packing, records, tokens, toxicity
-from viewlapse.session import scratch_path
+from viewlapse.llm import language, near_duplicates, packing, quality, records, secrets, tokens, toxicity
+from viewlapse.session import materialize, scratch_path
+
+EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +68,30 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class and the number of links of every document."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document; a document counts as repository and its source as owner."""
+    documents = _table(spark, data_dir, "documents")
+    found = secrets.scan_secrets(documents)
+    always = F.filter("secrets", lambda s: s["kind"] < len(secrets.ALWAYS))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind.name}")
+              for i, kind in enumerate(secrets.ALWAYS)]
+    described = found.select("doc_id", *counts, F.sha2(secrets.span_list(always), 256).alias("base_sha256"),
+                             secrets.span_list(F.col("secrets")).alias("spans"),
+                             F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+    return documents.select("doc_id").join(described, "doc_id", "left").na.fill(
+        {**{f"n_{kind.name}": 0 for kind in secrets.ALWAYS}, "n_live": 0, "spans": "", "base_sha256": EMPTY_SHA256})
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep: fixed rules first, then cutoffs chosen on the labelled documents of each language."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality").dropDuplicates(["doc_id"])
+    measured = materialize(quality.measure(documents).drop("text"))
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    cutoffs = materialize(quality.choose_cutoffs(measured.where(~base_failed).join(labels, "doc_id"), "lang", "quality"))
+    return quality.apply_cutoffs(measured, "lang", cutoffs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
+        (~base_failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")
