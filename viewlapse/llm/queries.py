@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlapse.llm import language, near_duplicates, packing, quality, records, secrets, tokens, toxicity
+from viewlapse.llm import language, near_duplicates, packing, quality, records, secrets, suffix_tree, tokens, toxicity
 from viewlapse.session import materialize, scratch_path
 
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
@@ -95,3 +95,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.apply_cutoffs(measured, "lang", cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
         (~base_failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from four folds of five."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", 5) == 1
+    scored = suffix_tree.score_texts(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
