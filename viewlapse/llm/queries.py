@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlapse.llm import language, near_duplicates, packing, quality, records, secrets, suffix_tree, tokens, toxicity
+from viewlapse.llm import decontamination, language, near_duplicates, packing, quality, records, secrets, suffix_tree, tokens, toxicity
 from viewlapse.session import materialize, scratch_path
 
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
@@ -103,3 +103,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold("doc_id", 5) == 1
     scored = suffix_tree.score_texts(documents, documents.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -41,8 +41,8 @@ class Settings:
     """
 
     least_count: int = 8
-    least_gain: float = 10.0
-    smoothing: float = 4.0
+    least_gain: float = 3.0
+    smoothing: float = 8.0
     most_entries: int = 4_000_000
 
 

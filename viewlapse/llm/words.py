@@ -19,6 +19,8 @@ SLICE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_NO_ALNUM = _SPACE.copy()
+_NO_ALNUM[:128] = [not chr(i).isalnum() for i in range(128)]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -73,24 +75,26 @@ def hash_of(word: str) -> int:
     return int(mix(np.array([total], np.uint64))[0])
 
 
-def split_words(offsets: np.ndarray, data: np.ndarray, lower: bool = False,
+def split_words(offsets: np.ndarray, data: np.ndarray, lower: bool = False, plain: bool = False,
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row number, 64-bit hash, first byte and end byte of every word, in text order.
 
-    ``lower`` folds A-Z before hashing. A word never spans two rows.
+    ``lower`` folds A-Z before hashing; ``plain`` ends words at ASCII punctuation
+    too. A word never spans two rows.
     """
+    gaps = _NO_ALNUM if plain else _SPACE
     rows, hashes, firsts, ends = [], [], [], []
     at, size = 0, len(data)
     while at < size:
         stop = min(at + BLOCK_BYTES, size)
         while stop < size:  # end the block after a whole word
-            found = np.flatnonzero(_SPACE[data[stop:stop + 65536]])
+            found = np.flatnonzero(gaps[data[stop:stop + 65536]])
             if len(found):
                 stop += int(found[0])
                 break
             stop = min(stop + 65536, size)
         block = data[at:stop]
-        inside = np.concatenate(([False], ~_SPACE[block], [False]))
+        inside = np.concatenate(([False], ~gaps[block], [False]))
         breaks = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, stop)] - at
         opens = inside[1:-1] & ~inside[:-2]
         opens[breaks] = inside[1:-1][breaks]
