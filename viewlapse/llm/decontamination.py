@@ -37,8 +37,8 @@ class Settings:
     a text must follow in order to be a copy (``copied``) or a paraphrase (``paraphrased``); ``answer_words``:
     how many of an item's last words count as its answer when it has none of its own; ``block_items`` at a time."""
 
-    dimensions: int = 64
-    least_cosine: float = 0.6
+    dimensions: int = 128
+    least_cosine: float = 0.5
     copied: float = 0.75
     paraphrased: float = 0.55
     answer_words: int = 8
@@ -161,7 +161,9 @@ def latent_space(encoded: DataFrame, words: int, width: str, dimensions: int) ->
     """For each of ``words`` vocabulary words its IDF-weighted place in the latent space of all passages.
 
     A randomised range finder with one power iteration: two sums over all
-    passages, of the size of the vocabulary block times ``dimensions``.
+    passages, of the size of the vocabulary block times ``dimensions``. Every
+    dimension is divided by its singular value: else the wording that all
+    passages of a language share would make them all alike.
     """
     def frequency(steps: _Steps) -> np.ndarray:
         passage, count = steps.passages()
@@ -174,22 +176,21 @@ def latent_space(encoded: DataFrame, words: int, width: str, dimensions: int) ->
     idf = np.log((seen[words] + 1) / (seen[:words] + 1)) + 0.01
     squares = (idf ** 2).astype(np.float32)
 
-    def project(steps: _Steps, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def project(steps: _Steps, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         passage, count = steps.passages()
-        norm = np.sqrt(np.bincount(passage, squares[steps.words], count)) + 1e-9
-        return passage, steps.sums(basis[steps.words], passage, count) / norm[:, None].astype(np.float32) / 1.0
+        norm = (np.sqrt(np.bincount(passage, squares[steps.words], count)) + 1e-9).astype(np.float32)[:, None]
+        return passage, steps.sums(basis[steps.words], passage, count) / norm, norm
 
     def power(basis: np.ndarray) -> Callable[[_Steps], np.ndarray]:
         def one(steps: _Steps) -> np.ndarray:
-            passage, near = project(steps, basis)
-            norm = (np.sqrt(np.bincount(passage, squares[steps.words], len(near))) + 1e-9).astype(np.float32)
+            passage, near, norm = project(steps, basis)
             order = np.argsort(steps.words, kind="stable")
-            return steps.sums((near / norm[:, None])[passage[order]], steps.words[order], words) * idf[:, None]
+            return steps.sums((near / norm)[passage[order]], steps.words[order], words) * idf[:, None]
         return one
 
     def gram(basis: np.ndarray) -> Callable[[_Steps], np.ndarray]:
         def one(steps: _Steps) -> np.ndarray:
-            _, near = project(steps, basis)
+            near = project(steps, basis)[1]
             return near.T @ near
         return one
 
@@ -197,8 +198,9 @@ def latent_space(encoded: DataFrame, words: int, width: str, dimensions: int) ->
     random = np.random.default_rng(0).standard_normal((words, size))
     found, _ = np.linalg.qr(_sum_over_texts(encoded, width, (words, size), power((random * idf[:, None]).astype(np.float32))))
     inner = _sum_over_texts(encoded, width, (size, size), gram((found * idf[:, None]).astype(np.float32)))
-    _, turned = np.linalg.eigh(inner)
-    return ((found @ turned) * idf[:, None]).astype(np.float32)
+    squared, turned = np.linalg.eigh(inner)
+    singular = np.sqrt(np.maximum(squared, 0))
+    return ((found @ turned) / (singular + 1e-3 * singular.max() + 1e-9) * idf[:, None]).astype(np.float32)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
@@ -206,6 +208,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     """One row per text and benchmark item it contains: ``key``, ``item``, ``overlap``, ``cosine``, ``paraphrase``.
 
     ``overlap`` is the share of the item's words that the text follows in order,
+    ``cosine`` the nearness of the passage that showed it,
     ``paraphrase`` tells that the answer decided. Case and punctuation
     don't count. Null and empty texts and items match nothing. Repeated items are found each;
     repeated rows of a text give one row per item.

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlapse.llm import decontamination, language, near_duplicates, packing, quality, records, secrets, suffix_tree, tokens, toxicity
+from viewlapse.llm import chat, decontamination, language, near_duplicates, packing, quality, records, secrets, suffix_tree, tokens, toxicity
 from viewlapse.session import materialize, scratch_path
 
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
@@ -47,21 +47,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("toxic_score") >= 0.7).cast("int").alias("predicted")))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_definition(name: str) -> str:
+    """The tokenizer file ``name`` of the folder that TOKENIZER_DIR names."""
     return tokens.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token records and report each record as read back."""
     path = scratch_path(spark, "records")
-    records.write_records(_table(spark, data_dir, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
+    records.write_records(_table(spark, data_dir, "documents"), path, tokenizer_definition("word_bpe_49k.json"), end_id=2)
     return records.read_records(spark, path).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens and report where each piece lies."""
-    packed = packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2, capacity=1024)
+    packed = packing.pack(_table(spark, data_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"), end_id=2, capacity=1024)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
@@ -108,3 +109,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations with their turn order repaired, rendered turn by turn."""
+    return chat.format_chats(_table(spark, data_dir, "conversations"))
