@@ -27,7 +27,8 @@ from viewlapse.llm.words import row_slices, split_words, text_buffers
 from viewlapse.session import materialize
 
 STEP = 8
-SPANS = (2, 4, 8)  # window lengths in steps of eight words
+SPANS = (2, 4, 8)  # window lengths in steps
+PASSAGE = 4 * STEP
 _CHUNK_WORDS = 1 << 17
 
 
@@ -84,34 +85,28 @@ def encode_words(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
 
 class _Steps:
-    """The known words of several texts, cut into steps of eight words."""
+    """Several texts in steps of eight words; each text is filled up to whole passages of four steps with word 0."""
 
     def __init__(self, texts: list[np.ndarray]):
         lengths = np.array([len(t) for t in texts], np.int64)
-        self.counts = -(-lengths // STEP)
-        self.first = np.cumsum(self.counts) - self.counts
-        words = np.concatenate(texts)
-        inside = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        step = np.repeat(self.first, lengths) + inside // STEP
-        known = words > 0
-        self.words, self.step = words[known].astype(np.int64) - 1, step[known]
-        self.total = int(self.counts.sum())
-
-    def sums(self, values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-        """Sum the values of the words of each group; groups ascend."""
-        out = np.zeros((count, values.shape[1]), np.float32)
-        if len(groups):
-            starts = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1])))
-            out[groups[starts]] = np.add.reduceat(values, starts, axis=0)
-        return out
-
-    def passages(self) -> tuple[np.ndarray, int]:
-        """The passage (four steps, not overlapping) of every known word, and how many there are."""
-        owner = np.repeat(np.arange(len(self.counts)), self.counts)
-        within = np.arange(self.total) - self.first[owner]
-        sizes = -(-self.counts // SPANS[1])
-        passage = (np.cumsum(sizes) - sizes)[owner] + within // SPANS[1]
-        return passage[self.step], int(sizes.sum())
+        padded = -(-lengths // PASSAGE) * PASSAGE
+        start = np.cumsum(padded) - padded
+        words = np.zeros(int(padded.sum()), np.int64)
+        inside = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        words[np.repeat(start, lengths) + inside] = np.concatenate(texts)
+        self.first, self.counts = start // STEP, padded // STEP
+        self.grid = words.reshape(-1, STEP)
+        known = np.flatnonzero(words)
+        self.words, self.passage = words[known] - 1, known // PASSAGE
+        self.passages = len(words) // PASSAGE
+
+    def sums(self, places: np.ndarray) -> np.ndarray:
+        """The summed places of the words of every step."""
+        padded = np.concatenate((np.zeros((1, places.shape[1]), places.dtype), places))
+        total = padded.take(self.grid[:, 0], axis=0)
+        for column in range(1, STEP):
+            total += padded.take(self.grid[:, column], axis=0)
+        return total
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -166,31 +161,29 @@ def latent_space(encoded: DataFrame, words: int, width: str, dimensions: int) ->
     passages of a language share would make them all alike.
     """
     def frequency(steps: _Steps) -> np.ndarray:
-        passage, count = steps.passages()
-        distinct = np.unique(passage * words + steps.words) % words
+        distinct = np.unique(steps.passage * words + steps.words) % words
         out = np.bincount(distinct, minlength=words + 1).astype(float)
-        out[words] = count
+        out[words] = steps.passages
         return out[:, None]
 
     seen = _sum_over_texts(encoded, width, (words + 1, 1), frequency)[:, 0]
     idf = np.log((seen[words] + 1) / (seen[:words] + 1)) + 0.01
     squares = (idf ** 2).astype(np.float32)
 
-    def project(steps: _Steps, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        passage, count = steps.passages()
-        norm = (np.sqrt(np.bincount(passage, squares[steps.words], count)) + 1e-9).astype(np.float32)[:, None]
-        return passage, steps.sums(basis[steps.words], passage, count) / norm, norm
+    def project(steps: _Steps, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        norm = np.sqrt(np.bincount(steps.passage, squares[steps.words], steps.passages)) + 1e-9
+        return steps.sums(basis).reshape(steps.passages, -1, basis.shape[1]).sum(axis=1) / norm[:, None], norm
 
     def power(basis: np.ndarray) -> Callable[[_Steps], np.ndarray]:
         def one(steps: _Steps) -> np.ndarray:
-            passage, near, norm = project(steps, basis)
-            order = np.argsort(steps.words, kind="stable")
-            return steps.sums((near / norm)[passage[order]], steps.words[order], words) * idf[:, None]
+            near, norm = project(steps, basis)
+            weighted = np.ascontiguousarray((near / norm[:, None]).T)
+            return np.stack([np.bincount(steps.words, line[steps.passage], words) for line in weighted], axis=1) * idf[:, None]
         return one
 
     def gram(basis: np.ndarray) -> Callable[[_Steps], np.ndarray]:
         def one(steps: _Steps) -> np.ndarray:
-            near = project(steps, basis)[1]
+            near, _ = project(steps, basis)
             return near.T @ near
         return one
 
@@ -261,7 +254,7 @@ def _search(rows: DataFrame, items: list, types: str, settings: Settings) -> Dat
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in _chunks(batches, width):
             steps = _Steps(texts)
-            base = steps.sums(places[steps.words], steps.step, steps.total)
+            base = steps.sums(places)
             owner = np.repeat(np.arange(len(texts)), steps.counts)
             best: dict[tuple[int, int], tuple[float, float, bool]] = {}
             for span in SPANS:
