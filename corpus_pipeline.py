@@ -28,7 +28,8 @@ END_ID = 2
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id isn't in ``ids`` (one column ``id``)."""
-    return docs.join(broadcast_if_small(materialize(ids.distinct())), docs["doc_id"] == F.col("id"), "left_anti")
+    listed = broadcast_if_small(materialize(ids.distinct()))
+    return docs.join(listed, docs["doc_id"] == listed["id"], "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,9 +66,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Replace live-looking secrets by a mark; every document stays."""
     found = scan_secrets(docs).where(F.exists("secrets", lambda s: s["live"]))
     table = broadcast_if_small(materialize(found.select(F.col("doc_id").alias("_id"), F.col("secrets").alias("_secrets"))))
-    joined = docs.join(table, docs["doc_id"] == F.col("_id"), "left")
-    hit = F.col("_secrets").isNotNull()
-    text = F.when(hit, redact(docs["text"], F.col("_secrets"))).otherwise(docs["text"])
+    joined = docs.join(table, docs["doc_id"] == table["_id"], "left")
+    hit = table["_secrets"].isNotNull()
+    text = F.when(hit, redact(docs["text"], table["_secrets"])).otherwise(docs["text"])
     changed = {"text": text, "n_chars": F.when(hit, F.length(text)).otherwise(docs["n_chars"]).cast("long")}
     return joined.select(*[changed.get(c, docs[f"`{c}`"]).alias(c) for c in docs.columns])
 

@@ -216,7 +216,7 @@ def score_texts(documents: DataFrame, learned: DataFrame, key: str = "doc_id", t
                 cuts = np.searchsorted(rows[rare], np.arange(count + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("k"), pa.array(np.bincount(rows, minlength=count)), pa.array(np.bincount(rows[met], minlength=count)),
-                     pa.array(np.bincount(rows[met], np.log10(seen[met] + 0.5), count)), pa.array(total),
+                     pa.array(np.bincount(rows[met], np.log10(seen[met] + 0.5), count).astype(float)), pa.array(total.astype(float)),
                      pa.ListArray.from_arrays(pa.array(cuts), pa.array(words[rare].astype(np.int64)))],
                     names=["key", "n_tokens", "n_known", "base", "score", "rare"])
 

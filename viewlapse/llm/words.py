@@ -130,11 +130,12 @@ def window_hashes(rows: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.n
     short = lengths < size
     total = np.zeros(count, np.uint64)
     factor = 1
-    for step in range(size):
+    for step in range(min(size, count)):
         factor = factor * _BASE & _MASK
         total[:count - step] += hashes[step:] * np.uint64(factor)
     last = np.full(count, False)
-    last[:max(count - size + 1, 0)] = rows[:max(count - size + 1, 0)] == rows[size - 1:]
+    full = max(count - size + 1, 0)
+    last[:full] = rows[:full] == rows[size - 1:]
     out_rows, out = rows[last], mix(total[last])
     if short.any():
         own = []
