@@ -109,20 +109,18 @@ def test_running_totals_match_cumsum(spark):
     assert {(r.g, r.k): r.v_cum for r in out} == want
 
 
-@pytest.mark.parametrize("small_group_rows", [0, 2, 10_000])
+@pytest.mark.parametrize("buckets", [2, 5, None])
 @pytest.mark.parametrize("probs", [[0.25, 0.5, 0.75], [0.0, 0.1, 1.0]])
-def test_exact_percentiles_match_numpy(spark, probs, small_group_rows):
-    """Groups of 301, 301 and 2 values; the size limit sends them all to the
-    running-count path (0), splits them between both paths (2), or sends
-    them all to the aggregate (10 000)."""
+def test_exact_percentiles_match_numpy(spark, probs, buckets):
+    """Groups of 301, 301 and 2 values and a group with a NULL key, for any number of ranges."""
     rnd = random.Random(5)
     rows = [(g, float(rnd.choice([1, 2, 2, 3, 10, 11.5, rnd.random()]))) for g in ("x", "y") for _ in range(301)]
-    rows += [("x", None), ("y", float("nan")), ("z", 4.0), ("z", 6.0), ("w", None)]
+    rows += [("x", None), ("y", float("nan")), ("z", 4.0), ("z", 6.0), ("w", None), (None, 1.0), (None, 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    out = exact_percentiles(df, "v", probs, partition=["g"], buckets=5, small_group_rows=small_group_rows).collect()
+    out = exact_percentiles(df, "v", probs, partition=["g"], buckets=buckets).collect()
     got = {(r.g, r.prob): r.value for r in out}
-    assert len(out) == 3 * len(probs)
-    for g in ("x", "y", "z"):
+    assert len(out) == 4 * len(probs)
+    for g in ("x", "y", "z", None):
         vals = np.array([v for gg, v in rows if gg == g and v is not None and not math.isnan(v)])
         for p in probs:
             assert math.isclose(got[(g, p)], float(np.percentile(vals, p * 100)), rel_tol=1e-12)

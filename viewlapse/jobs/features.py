@@ -220,3 +220,13 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = observation_bounds(sessions, [H])
     return build_user_features(sessions, bounds).drop("horizon_days", "sessions_in_horizon", "churn")
 
+
+
+def session_quality_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recently active user, the shares of HD, 4K, SD and Ultra HD among the sessions
+    of the feature window whose picture quality is known; 0 when none is."""
+    sessions = common.windowed_sessions(spark, data_dir, with_titles=False, include_label=False).where("in_feature")
+    known = F.count("quality")
+    shares = [F.coalesce(F.try_divide(F.count_if(F.col("quality") == quality), known), F.lit(0.0)).alias(f"quality_share_{name}")
+              for name, quality in (("hd", "HD"), ("4k", "4K"), ("sd", "SD"), ("ultra_hd", "Ultra HD"))]
+    return sessions.groupBy("user_id").agg(*shares)

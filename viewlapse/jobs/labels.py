@@ -64,3 +64,12 @@ def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = latest_per_key(common.subscribers(spark, data_dir).select(
         "user_id", "subscription_plan", "ingest_seq"), "user_id").drop("ingest_seq")
     return churn_by_group(labels.join(plans, on="user_id", how="left"), "subscription_plan")
+
+
+def churn_by_household_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate at the 14-day horizon by the household size in each user's latest profile;
+    users without a profile or a size share the NULL row."""
+    labels = _labels(spark, data_dir, (settings.HORIZON_DAYS,))
+    sizes = latest_per_key(common.subscribers(spark, data_dir).select(
+        "user_id", "household_size", "ingest_seq"), "user_id").drop("ingest_seq")
+    return churn_by_group(labels.join(sizes, on="user_id", how="left"), "household_size")

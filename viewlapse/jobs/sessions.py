@@ -9,7 +9,8 @@ from viewlapse.functions import nan_to_null
 from viewlapse.jobs import common
 from viewlapse.operators import keys as key_ops
 from viewlapse.operators.cleaning import current_catalog, rejected_rows
-from viewlapse.plans.sessions import catalog_table, ingest_log, prepare_sessions as prepare
+from viewlapse.plans.exports import write_current_catalog, write_ingested_log, write_joined_sessions
+from viewlapse.session import scratch_path
 
 SESSION_COLUMNS = ("session_id", "user_id", "movie_id", "watch_date", "device_type",
                    "watch_duration_minutes", "progress_percentage", "action", "ingest_seq")
@@ -39,20 +40,27 @@ def session_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log row joined to the current version of its title, with ratios."""
-    joined = prepare(common.log(spark, data_dir), common.movies(spark, data_dir))
-    return joined.drop("original_flag")
+    """Write every log row joined to the current version of its title, with ratios, and
+    the key coverage counts of catalog and log beside it; return the joined table as written."""
+    path = scratch_path(spark, "sessions")
+    coverage = write_joined_sessions(common.log(spark, data_dir), common.movies(spark, data_dir), path)
+    coverage.write.parquet(scratch_path(spark, "coverage"))
+    return spark.read.parquet(path)
 
 
 def session_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted log rows: declared schema, required keys present, NaN measures as NULL."""
-    accepted, _ = ingest_log(spark.read.parquet(f"{data_dir}/watch_history.parquet"))
-    return accepted
+    """Write the log rows that carry every required key, and the others to a quarantine
+    table beside them; return the accepted rows as written, NaN measures as NULL."""
+    accepted = scratch_path(spark, "accepted")
+    write_ingested_log(spark.read.parquet(f"{data_dir}/watch_history.parquet"), accepted, scratch_path(spark, "quarantine"))
+    return spark.read.parquet(accepted)
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalog with an integer own-production flag."""
-    return catalog_table(common.movies(spark, data_dir))
+    """Write the current catalog with an integer own-production flag and return it."""
+    path = scratch_path(spark, "catalog")
+    write_current_catalog(common.movies(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:

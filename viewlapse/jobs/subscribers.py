@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from viewlapse.jobs import common
 from viewlapse.operators import profiling
 from viewlapse.operators.cleaning import first_per_key
-from viewlapse.plans.subscribers import clean_subscribers
+from viewlapse.plans.subscribers import write_clean_subscribers
+from viewlapse.session import scratch_path
 
 
 def subscriber_age_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +36,11 @@ def subscriber_first_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imputed profiles deduplicated by e-mail (the spend-filtered copy is
-    the second table of ``plans.subscribers.clean_subscribers``)."""
-    profiles, _ = clean_subscribers(common.subscribers(spark, data_dir))
-    return profiles.select("ingest_seq", "user_id", "email", "age", "gender", "monthly_spend")
+    """Write imputed profiles deduplicated by e-mail, and a spend-filtered copy of all
+    imputed records; return the profiles as written."""
+    profiles = scratch_path(spark, "profiles")
+    write_clean_subscribers(common.subscribers(spark, data_dir), profiles, scratch_path(spark, "spend"))
+    return spark.read.parquet(profiles).select("ingest_seq", "user_id", "email", "age", "gender", "monthly_spend")
 
 
 def plan_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,20 +45,23 @@ def _gap_stats(dates: Column) -> tuple[Column, Column]:
             F.when(n > 1, F.sqrt(var)).otherwise(F.lit(0.0)))
 
 
-def share_column_name(prefix: str, value: str) -> str:
-    return f"{prefix}{value}"
+def share_column_names(prefix: str, values: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
+    """One column name ``prefix + value`` for each value.
 
-
-def check_vocabulary(prefix: str, values: Sequence[str], reserved: Sequence[str] = ()) -> None:
-    """Share columns are named ``prefix + value``; Spark ignores case in names,
-    so two values that differ only in case (or clash with a fixed column)
-    would collide. Raise instead of silently overwriting."""
-    seen: dict[str, str] = {r.lower(): r for r in reserved}
-    for v in values:
-        name = share_column_name(prefix, v).lower()
-        if name in seen:
-            raise ValueError(f"share column {share_column_name(prefix, v)!r} collides with {seen[name]!r}")
-        seen[name] = v
+    Spark ignores case in names and reads a dot as a field, so dots become
+    underscores, and a name that a fixed column or an earlier value has
+    already gets the first free number from 2 as a suffix.
+    """
+    taken = {r.lower() for r in reserved}
+    names = []
+    for value in values:
+        name = base = f"{prefix}{value}".replace(".", "_").replace("`", "_")
+        number = 2
+        while name.lower() in taken:
+            name, number = f"{base}_{number}", number + 1
+        taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def behaviour_aggregates(columns: Sequence[str], windows: Sequence[int] = settings.TRAILING_WINDOWS,
@@ -122,8 +125,8 @@ def user_behaviour(windowed: DataFrame, windows: Sequence[int] = settings.TRAILI
 
     Input rows must be distinct sessions when counts are meant as sessions.
     """
-    check_vocabulary("genre_share_", genre_vocab, ["genre_share_other"])
-    check_vocabulary("device_share_", device_vocab, ["device_share_sum_top"])
+    genre_names = share_column_names("genre_share_", genre_vocab, ["genre_share_other"])
+    device_names = share_column_names("device_share_", device_vocab, ["device_share_sum_top"])
     agg = (windowed.groupBy(*keys)
            .agg(*behaviour_aggregates(windowed.columns, windows, genre_vocab, device_vocab,
                                       genre_col, device_col, title_col))
@@ -131,10 +134,8 @@ def user_behaviour(windowed: DataFrame, windows: Sequence[int] = settings.TRAILI
     gap_mean, gap_std = _gap_stats(F.col("_active_dates"))
     dow_total = sum((F.col(f"_dow_{k}") for k in range(7)), F.lit(0))
     weekend = F.col("_dow_5") + F.col("_dow_6")
-    genre_shares = {share_column_name("genre_share_", v): safe_share(f"_g_{i}", "_n_genred")
-                    for i, v in enumerate(genre_vocab)}
-    device_shares = {share_column_name("device_share_", v): safe_share(f"_d_{i}", "_n_deviced")
-                     for i, v in enumerate(device_vocab)}
+    genre_shares = {name: safe_share(f"_g_{i}", "_n_genred") for i, name in enumerate(genre_names)}
+    device_shares = {name: safe_share(f"_d_{i}", "_n_deviced") for i, name in enumerate(device_names)}
     genre_top = sum((F.col(f"_g_{i}") for i in range(len(genre_vocab))), F.lit(0))
     device_top = sum((F.col(f"_d_{i}") for i in range(len(device_vocab))), F.lit(0))
     w = window_days

@@ -19,8 +19,8 @@ from viewlapse.operators.ranking import exact_median, exact_percentiles
 
 
 def impute_median(df: DataFrame, col: str) -> DataFrame:
-    """Fill NULL and NaN in ``col`` with the exact median of its other values."""
-    m = exact_median(df, col).select(F.col("value").alias("_median"))
+    """Fill NULL and NaN in ``col`` with the exact median of its other values; without any they stay NULL."""
+    m = exact_median(df, col).agg(F.max("value").alias("_median"))
     return (df.crossJoin(F.broadcast(m))
             .withColumn(col, F.coalesce(nan_to_null(col), F.col("_median"))).drop("_median"))
 

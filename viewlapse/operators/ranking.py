@@ -14,35 +14,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-# Largest group whose percentiles Spark's own aggregate may compute in one buffer.
-SMALL_GROUP_ROWS = 10_000
+from viewlapse.session import materialize
 
 
-def with_value_buckets(df: DataFrame, col: str, buckets: int = DEFAULT_BUCKETS,
+def range_count(df: DataFrame) -> int:
+    """How many ranges an ordered domain is split into: one for each shuffle partition."""
+    return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def with_value_buckets(df: DataFrame, col: str, buckets: int | None = None,
                        name: str = "_bucket", accuracy: int = 10000) -> DataFrame:
     """Add ``name``: a bucket number that never decreases as ``col`` grows.
 
     Boundaries are approximate quantiles of ``col``, computed by one small
     aggregate and broadcast as a single row, so buckets hold similar
-    numbers of rows.
+    numbers of rows. A row finds its bucket in two steps, among every k-th
+    boundary and then among the k behind it, with k the root of their number.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.select(F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("_bounds"))
+    buckets = buckets or range_count(df)
+    stride = max(1, round(buckets ** 0.5))
+    probs = [i / buckets for i in range(1, buckets)] or [0.5]
     v = F.col(col).cast("double")
-    bucket = F.coalesce(F.size(F.filter(F.coalesce(F.col("_bounds"), F.array().cast("array<double>")),
-                                        lambda x: x <= v)), F.lit(0))
-    return df.crossJoin(F.broadcast(bounds)).withColumn(name, bucket).drop("_bounds")
-
-
-def hash_buckets(col: str, bits: int = 6) -> Column:
-    """A bucket from the top bits of a 64-bit hash column: rises with it, near uniform."""
+    bounds = df.select(F.coalesce(F.percentile_approx(v, probs, max(accuracy, 10 * buckets)),
+                                  F.array().cast("array<double>")).alias("_bounds"))
+    bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda x, i: i % stride == stride - 1))
+    joined = df.crossJoin(F.broadcast(bounds)).withColumn(
+        "_skip", F.coalesce(F.size(F.filter("_coarse", lambda x: x <= v)), F.lit(0)) * stride)
+    rest = F.size(F.filter(F.slice("_bounds", F.col("_skip") + 1, F.lit(stride)), lambda x: x <= v))
+    return joined.withColumn(name, F.col("_skip") + F.coalesce(rest, F.lit(0))).drop("_bounds", "_coarse", "_skip")
+
+
+def hash_buckets(col: str, buckets: int) -> Column:
+    """A bucket from the top bits of a 64-bit hash column: rises with it, near uniform;
+    the number of buckets is ``buckets`` rounded up to a power of two."""
+    bits = max(1, (buckets - 1).bit_length())
     return F.shiftright(F.col(col), 64 - bits) + F.lit(1 << (bits - 1))
 
 
 def running_totals(df: DataFrame, order: Sequence[str], values: Sequence[str],
                    partition: Sequence[str] = (), bucket: Column | None = None,
-                   buckets: int = DEFAULT_BUCKETS, suffix: str = "_cum",
+                   buckets: int | None = None, suffix: str = "_cum",
                    few_partitions: bool | None = None) -> DataFrame:
     """Add ``<value><suffix>``: inclusive running sums of ``values`` in ascending
     ``order`` within each ``partition``.
@@ -76,52 +87,39 @@ def running_totals(df: DataFrame, order: Sequence[str], values: Sequence[str],
 
 
 def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float],
-                      partition: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                      few_partitions: bool = False,
-                      small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+                      partition: Sequence[str] = (), buckets: int | None = None,
+                      few_partitions: bool = False) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``col`` per ``partition``.
 
     The value at probability ``p`` sits at position ``p (n - 1)`` of the
     sorted non-null, non-NaN values, interpolated between the neighbouring
     order statistics (the rule of Spark's ``percentile`` and NumPy's
     default). Returns ``partition..., prob, value``; a partition without
-    values gets no rows.
-
-    With many partitions (such as one per user), groups of at most
-    ``small_group_rows`` values use Spark's ``percentile`` aggregate, whose
-    buffer is bounded by that size; larger groups take the running-count
-    path, where values are counted per distinct value and located by
-    running counts, so no task holds a whole group. ``few_partitions`` says
-    the partitions are bounded by parameters (such as horizons times a
-    top-k vocabulary): all values take the running-count path, with the
-    per-partition offsets and targets broadcast instead of shuffled.
+    values gets no rows, and NULL is a partition key like any other.
+
+    Values are counted per distinct value, once, and located by running
+    counts, so no task holds a whole group, however large it is.
+    ``few_partitions`` says that parameters bound the partitions (such as
+    horizons times a top-k vocabulary): their offsets and targets are then
+    broadcast instead of shuffled.
     """
-    partition = list(partition)
+    keys = list(partition)
     x = F.col(col).cast("double")
-    valid = df.where(x.isNotNull() & ~F.isnan(x)).select(*partition, x.alias("_x"))
-    if not partition or few_partitions or not small_group_rows:
-        return _running_percentiles(valid, probs, partition, buckets, few_partitions or not partition)
-    sizes = valid.groupBy(*partition).agg(F.count(F.lit(1)).alias("_size"))
-    small = valid.join(sizes.where(F.col("_size") <= small_group_rows).select(*partition),
-                       on=partition, how="left_semi")
-    large = valid.join(sizes.where(F.col("_size") > small_group_rows).select(*partition),
-                       on=partition, how="left_semi")
-    wanted = F.array(*[F.lit(float(p)) for p in probs])
-    direct = (small.groupBy(*partition).agg(F.percentile("_x", [float(p) for p in probs]).alias("_vals"))
-              .select(*partition, F.explode(F.arrays_zip(wanted.alias("prob"), F.col("_vals").alias("value")))
-                      .alias("_pv"))
-              .select(*partition, "_pv.prob", "_pv.value"))
-    return direct.unionByName(_running_percentiles(large, probs, partition, buckets, False))
-
-
-def _running_percentiles(valid: DataFrame, probs: Sequence[float], partition: list[str],
-                         buckets: int, broadcast_small: bool) -> DataFrame:
-    """Percentiles of ``_x`` per ``partition`` from running counts of its
-    distinct values (see :func:`exact_percentiles`)."""
-    counts = valid.groupBy(*partition, F.col("_x").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    # A struct of keys equals itself even where a key is NULL, so joins keep such groups.
+    group = [F.struct(*keys).alias("_g")] if keys else []
+    valid = df.where(x.isNotNull() & ~F.isnan(x)).select(*group, x.alias("_v"))
+    partition = ["_g"] if keys else []
+    counts = materialize(valid.groupBy(*partition, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    found = _running_percentiles(counts, probs, partition, buckets, few_partitions or not partition)
+    return found.select(*[F.col("_g")[k].alias(k) for k in keys], "prob", "value")
+
+
+def _running_percentiles(counts: DataFrame, probs: Sequence[float], partition: list[str],
+                         buckets: int | None, broadcast_small: bool) -> DataFrame:
+    """Percentiles per ``partition`` from the numbers ``_n`` of its distinct values ``_v``."""
     cum = running_totals(counts, ["_v"], ["_n"], partition, buckets=buckets, few_partitions=broadcast_small)
     totals = counts.groupBy(*partition).agg(F.sum("_n").alias("_total"))
-    spark = valid.sparkSession
+    spark = counts.sparkSession
     prob_df = spark.createDataFrame([(float(p),) for p in probs], "prob double")
     targets = (totals.crossJoin(F.broadcast(prob_df))
                .withColumn("_pos", F.col("prob") * (F.col("_total") - 1))
@@ -144,13 +142,13 @@ def _running_percentiles(valid: DataFrame, probs: Sequence[float], partition: li
 
 
 def exact_median(df: DataFrame, col: str, partition: Sequence[str] = (),
-                 buckets: int = DEFAULT_BUCKETS, few_partitions: bool = False) -> DataFrame:
+                 buckets: int | None = None, few_partitions: bool = False) -> DataFrame:
     """Exact median of ``col`` per ``partition``: ``partition..., value``."""
     return exact_percentiles(df, col, [0.5], partition, buckets, few_partitions).drop("prob")
 
 
 def running_max_before(df: DataFrame, order: str, value: str, name: str = "max_before",
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Add ``name``: the largest ``value`` among rows with a strictly smaller
     ``order`` (a number), NULL for the first rows. Rows are split into
     ranges of ``order``; each range's maximum is carried forward over a

@@ -16,6 +16,7 @@ from viewlapse import settings
 from viewlapse.operators.features import (
     category_counts,
     category_entropy,
+    share_column_names,
     top_categories,
     user_behaviour,
 )
@@ -155,8 +156,8 @@ def preference_features(compact: DataFrame, rows: DataFrame,
     genres = vocabulary(g_counts, top_genres)
     devices = vocabulary(d_counts, top_devices)
     beh = user_behaviour(windowed, windows=(), genre_vocab=genres, device_vocab=devices)
-    gshare = [f"genre_share_{g}" for g in genres]
-    dshare = [f"device_share_{d}" for d in devices]
+    gshare = share_column_names("genre_share_", genres, ["genre_share_other"])
+    dshare = share_column_names("device_share_", devices, ["device_share_sum_top"])
     fav_g = favourite_category(windowed, "genre_primary", KEYS, "top_genre", "genre_diversity")
     fav_d = favourite_category(windowed, "device_type", KEYS, "top_device", "device_diversity")
     ent = category_entropy(g_counts, KEYS, "genre_entropy")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewlapse import settings
 from viewlapse.operators import metrics, models
+from viewlapse.operators.labels import require_two_classes
 from viewlapse.operators.sampling import stratified_folds, stratified_split
 from viewlapse.plans.datasets import COMPACT_FEATURES, churn_dataset
 
@@ -22,8 +23,10 @@ REPORT_SCHEMA = "horizon_days int, model string, metric string, item string, val
 MODEL_NAMES = {"logistic": "logistic_regression", "forest": "random_forest"}
 
 
-def _split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    split = models.prepare_training(stratified_split(table))
+def training_split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and test users; raises when the table has churners only or none."""
+    require_two_classes(table if "horizon_days" in table.columns else table.withColumn("horizon_days", F.lit(None).cast("int")))
+    split = models.prepare_training(stratifiedtraining_split(table))
     return split.where(~F.col("is_test")), split.where(F.col("is_test"))
 
 
@@ -44,7 +47,7 @@ def _rows(spark, rows):
 def single_model_report(table: DataFrame, kind: str, horizon: int = settings.HORIZON_DAYS,
                         features: Sequence[str] = COMPACT_FEATURES) -> DataFrame:
     """Fit one model on the training users; report sizes and test ROC-AUC."""
-    train, test = _split(table)
+    train, test = training_split(table)
     _, scored = _fit(kind, train, test, list(features))
     auc = metrics.roc_auc(scored, "probability_churn").first()["auc"]
     name = MODEL_NAMES[kind]
@@ -59,7 +62,7 @@ def score_all_users(table: DataFrame, features: Sequence[str] = COMPACT_FEATURES
     """Fit logistic regression on the training users and score every
     labelled user: ``user_id, churn, is_test, probability_churn, predicted``."""
     features = list(features)
-    split = models.prepare_training(stratified_split(table))
+    split = models.prepare_training(stratifiedtraining_split(table))
     train = split.where(~F.col("is_test"))
     model = models.fit_logistic(models.standardize(train, train, features), features)
     scored = models.score(model, models.standardize(train, split, features))
@@ -69,7 +72,7 @@ def score_all_users(table: DataFrame, features: Sequence[str] = COMPACT_FEATURES
 def cross_validation_report(table: DataFrame, features: Sequence[str] = COMPACT_FEATURES,
                             horizon: int = settings.HORIZON_DAYS) -> DataFrame:
     """Mean and per-fold ROC-AUC over five stratified folds of the training users."""
-    train, _ = _split(table)
+    train, _ = training_split(table)
     folded = models.prepare_training(stratified_folds(train.drop("is_test")))
     rows = []
     for kind in ("logistic", "forest"):
@@ -83,7 +86,7 @@ def predictor_report(table: DataFrame, kind: str, features: Sequence[str] = COMP
                      k: int = settings.TOP_PREDICTORS) -> DataFrame:
     """``rank, feature, value``: top standardised coefficients (sign kept) or
     forest importances of a model fitted on the training users."""
-    train, test = _split(table)
+    train, test = training_split(table)
     model, _ = _fit(kind, train, test, list(features))
     pick = models.coefficient_table if kind == "logistic" else models.importance_table
     ranked = [(i + 1, n, v) for i, (n, v) in enumerate(pick(model, list(features), k))]
@@ -106,7 +109,7 @@ def evaluate_models(table: DataFrame, features: Sequence[str] = COMPACT_FEATURES
     and test ROC-AUC, classification reports and top predictors of both
     models. Rows ``horizon_days, model, metric, item, value``."""
     features = list(features)
-    train, test = _split(table)
+    train, test = training_split(table)
     rows = []
     for part, df in (("train", train), ("test", test)):
         for r in df.groupBy("churn").count().collect():
@@ -139,7 +142,7 @@ def compare_horizons(sessions: DataFrame, horizons: Sequence[int] = settings.HOR
     for h in horizons:
         table = models.prepare_training(churn_dataset(sessions, h))
         features = models.feature_columns(table)
-        train, test = _split(table)
+        train, test = training_split(table)
         folded = models.prepare_training(stratified_folds(train.drop("is_test")))
         for kind in ("logistic", "forest"):
             name = MODEL_NAMES[kind]

@@ -31,6 +31,7 @@ QUANTILE_BINS = 10
 LOGISTIC_MAX_ITER = 2000
 FOREST_TREES = 400
 FOREST_MIN_LEAF = 5
+FOREST_MAX_ROWS = 200_000  # labelled users a forest is fitted on at most
 FOREST_MAX_DEPTH = 30
 TOP_PREDICTORS = 10
 # Columns that never become model features.
