@@ -193,7 +193,8 @@ def latent_space(encoded: DataFrame, words: int, width: str, dimensions: int) ->
     inner = _sum_over_texts(encoded, width, (size, size), gram((found * idf[:, None]).astype(np.float32)))
     squared, turned = np.linalg.eigh(inner)
     singular = np.sqrt(np.maximum(squared, 0))
-    return ((found @ turned) / (singular + 1e-3 * singular.max() + 1e-9) * idf[:, None]).astype(np.float32)
+    used = singular > 0.01 * singular.max()  # the rest is a space that no passage reaches
+    return ((found @ turned[:, used]) / singular[used] * idf[:, None]).astype(np.float32)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
@@ -254,20 +255,21 @@ def _search(rows: DataFrame, items: list, types: str, settings: Settings) -> Dat
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in _chunks(batches, width):
             steps = _Steps(texts)
-            base = steps.sums(places)
+            window = steps.sums(places)
             owner = np.repeat(np.arange(len(texts)), steps.counts)
             best: dict[tuple[int, int], tuple[float, float, bool]] = {}
+            reach = 1
             for span in SPANS:
+                while reach < span:  # a window of twice the length is two neighbours
+                    same = (owner[reach:] == owner[:-reach])[:, None]
+                    window = np.concatenate((window[:-reach] + window[reach:] * same, window[-reach:]))
+                    reach *= 2
                 group = np.flatnonzero(spans == span)
                 if not len(group):
                     continue
-                window = base.copy()
-                for ahead in range(1, span):
-                    same = owner[ahead:] == owner[:-ahead]
-                    window[:-ahead][same] += base[ahead:][same]
-                window /= np.linalg.norm(window, axis=1, keepdims=True) + 1e-9
+                norm = np.sqrt(np.einsum("ij,ij->i", window, window))[:, None] + 1e-9
                 for low in range(0, len(window), 4096):
-                    near = window[low:low + 4096] @ vectors[group].T
+                    near = window[low:low + 4096] @ vectors[group].T / norm[low:low + 4096]
                     for at, column in zip(*np.nonzero(near >= settings.least_cosine)):
                         place, number = low + int(at), int(group[column])
                         pair = (int(owner[place]), number)
