@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 PROFILE_LENGTH = 300
 MAX_LANGUAGES = 1000
-BLOCK_CHARS = 1 << 20
-_COMPACT_AT = 1 << 21
+BLOCK_CHARS = 1 << 18
+_COMPACT_AT = 1 << 19
 
 
 @lru_cache(maxsize=1)
@@ -105,7 +104,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lan
             for body, name in zip(batch.column(0), batch.column(1).to_pylist()):
                 group = pending.setdefault(name, [])
                 group.append(body.as_py())
-                if sum(map(len, group[-1:])) > BLOCK_CHARS or len(group) >= 256:
+                if sum(map(len, group[-1:])) > BLOCK_CHARS or len(group) >= 64:
                     held.setdefault(name, []).append(gram_counts(" ".join(pending.pop(name))))
                     size += len(held[name][-1][0])
             for name, group in pending.items():
@@ -167,9 +166,10 @@ def identify_language(documents: DataFrame, profiles: dict[str, np.ndarray], tex
     """
     matcher = Matcher(profiles, length)
 
-    @F.pandas_udf("struct<name string, score double>")
-    def nearest(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([matcher.best(t) for t in texts], columns=["name", "score"])
+    @F.arrow_udf("struct<name string, score double>")
+    def nearest(texts: pa.Array) -> pa.Array:  # one text at a time becomes a Python string
+        names, scores = zip(*(matcher.best(t.as_py()) for t in texts)) if len(texts) else ((), ())
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["name", "score"])
 
     kept = documents.drop("lang_pred", "lang_score", "_nearest")
     return (kept.withColumn("_nearest", nearest(F.col(text)))

@@ -15,7 +15,9 @@ import numpy as np
 
 from viewlapse.llm.words import mix, split_words
 
-MAX_CACHED = 1 << 21
+MAX_CACHED = 1 << 20
+_TOGETHER = 64
+_AT_ONCE = 1 << 15
 _PROBE = ["It's  an\n\n example, with 12 odd\tgaps \n and\r\n ends. ", "Ünï  cödé's 3rd\n", " x", "\n\n y\n ", "a b"]
 
 
@@ -31,6 +33,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.spaced = self._whole([" a"]) != self._whole(["a"])
+        self.folds_case = self._whole(["AZ"]) == self._whole(["az"])
+        self.between = "\n" if self.spaced else " \0 "
+        self.mark = self._whole([self.between])[0]
         self._clear()
         self.by_word = True
         blob = [text.encode() for text in _PROBE]
@@ -41,6 +46,24 @@ class TextEncoder:
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word, encoding many words as one text with a mark between them."""
+        if len(self.mark) != 1:
+            return self._whole(words)
+        own = self.between.strip(" ")
+        plain = [i for i, word in enumerate(words) if own not in word]
+        groups = [plain[i:i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
+        out: list[list[int] | None] = [None] * len(words)
+        for group, ids in zip(groups, self._whole([self.between.join(words[i] for i in group) for group in groups])):
+            cuts = [-1, *(at for at, token in enumerate(ids) if token == self.mark[0]), len(ids)]
+            if len(cuts) == len(group) + 1:  # else a word swallowed a mark
+                for i, begin, end in zip(group, cuts, cuts[1:]):
+                    out[i] = ids[begin + 1:end]
+        left = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(left, self._whole([words[i] for i in left])):
+            out[i] = ids
+        return out
+
     def _clear(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -48,7 +71,7 @@ class TextEncoder:
 
     def _pieces(self, offsets: np.ndarray, data: np.ndarray):
         """Row, hash, first and end byte of every piece: a word, with the space before it where that counts."""
-        rows, keys, first, end = split_words(offsets, data)
+        rows, keys, first, end = split_words(offsets, data, lower=self.folds_case)
         if not self.spaced:
             return rows, keys, first, end
         same = np.concatenate(([False], rows[1:] == rows[:-1]))
@@ -73,9 +96,7 @@ class TextEncoder:
         return rows, keys, begin, end
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        if len(self.keys) + len(keys) > MAX_CACHED:
-            self._clear()
-        found = self._whole(words)
+        found = self._words(words)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         self.ids = np.concatenate((self.ids, np.fromiter((i for own in found for i in own), np.uint32, int(lengths.sum()))))
@@ -94,7 +115,9 @@ class TextEncoder:
                 self._clear()
                 missing[:] = True
             raw = data.tobytes()
-            self._learn(distinct[missing], [raw[begin[i]:end[i]].decode("utf-8", "replace") for i in sample[missing]])
+            new, places = distinct[missing], sample[missing]
+            for part in range(0, len(new), _AT_ONCE):
+                self._learn(new[part:part + _AT_ONCE], [raw[begin[i]:end[i]].decode("utf-8", "replace") for i in places[part:part + _AT_ONCE]])
         at = np.searchsorted(self.keys, distinct)
         lengths = self.lengths[at][inverse]
         ends = np.cumsum(lengths)

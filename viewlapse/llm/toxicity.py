@@ -140,11 +140,11 @@ def score_toxicity(documents: DataFrame, weights: Weights, text: str = "text") -
     Null and empty texts score the intercept alone. A column that already has
     the name is replaced.
     """
-    @F.pandas_udf("double")
-    def score(texts):
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         table = np.zeros(1 << HASH_BITS, np.float32)
         table[weights.features] = weights.values
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], names=["t"])
+        batch = pa.RecordBatch.from_arrays([texts], names=["t"])
         out = []
         for part in row_slices(batch, "t"):
             rows, features = text_features(*text_buffers(part.column(0)))
@@ -152,6 +152,6 @@ def score_toxicity(documents: DataFrame, weights: Weights, text: str = "text") -
             rows, features = _distinct(rows[live], features[live])
             total = np.bincount(rows, table[features], part.num_rows) + weights.intercept
             out.append(1.0 / (1.0 + np.exp(-np.clip(total, -35, 35))))
-        return texts.__class__(np.concatenate(out) if out else np.zeros(0))
+        return pa.array(np.concatenate(out) if out else np.zeros(0))
 
     return documents.drop("toxic_score").withColumn("toxic_score", score(F.col(text)))

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
-SLICE_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 18
+SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -102,7 +102,7 @@ def split_words(offsets: np.ndarray, data: np.ndarray, lower: bool = False, plai
         before = breaks[breaks > 0] - 1
         closes[before] = inside[1:-1][before]
         first, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        powers, inverses = _powers(1 << max(20, int(len(block) - 1).bit_length()))
+        powers, inverses = _powers(1 << max(18, int(len(block) - 1).bit_length()))
         digits = (_LOWER[block] if lower else block).astype(np.uint64) + np.uint64(1)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(digits * powers[:len(block)], dtype=np.uint64)))
         hashes.append(mix((sums[end] - sums[first]) * inverses[first]))
