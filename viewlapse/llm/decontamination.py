@@ -54,7 +54,7 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     places.pop(0, None)
     full = (1 << len(item)) - 1
     state = full
-    for word in text.tolist():
+    for word in text[text > 0].tolist():
         hit = state & places.get(word, 0)
         if hit:
             state = ((state + hit) | (state - hit)) & full
