@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlapse.llm.tokens import encoder
+from viewlapse.llm.tokens import SLICE_BYTES, encoder
 from viewlapse.llm.words import row_slices, text_buffers
 from viewlapse.session import materialize
 
@@ -46,7 +46,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
         for batch in batches:
-            for part in row_slices(batch, "t"):
+            for part in row_slices(batch, "t", SLICE_BYTES):
                 ids, rows = own.encode(*text_buffers(part.column("t")))
                 ids = ids.astype("<u4")
                 keys, numbers, starts, lengths, blobs = [], [], [], [], []

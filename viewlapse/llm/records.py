@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewlapse.llm.tokens import encoder
+from viewlapse.llm.tokens import SLICE_BYTES, encoder
 from viewlapse.llm.words import row_slices, text_buffers
 
 HEAD, KEY = "<QI", "<qB"
@@ -80,7 +80,7 @@ def write_records(documents: DataFrame, path: str, tokenizer: str, end_id: int,
         own = encoder(tokenizer)
         width = 2 if max(own.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         for batch in batches:
-            for part in row_slices(batch, "t"):
+            for part in row_slices(batch, "t", SLICE_BYTES):
                 ids, rows = own.encode(*text_buffers(part.column("t")))
                 frames = [frame(k, np.append(ids[a:b], end_id), width)[:-1]
                           for k, a, b in zip(part.column("k").to_pylist(), rows[:-1], rows[1:])]

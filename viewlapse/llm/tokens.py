@@ -9,15 +9,17 @@ and tokenizers that fail a probe are encoded whole.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
 
 from viewlapse.llm.words import mix, split_words
 
-MAX_CACHED = 1 << 20
+MAX_CACHED = 1 << 19
+SLICE_BYTES = 1 << 20  # text encoded at a time
 _TOGETHER = 64
-_AT_ONCE = 1 << 15
+_AT_ONCE = 1 << 13
 _PROBE = ["It's  an\n\n example, with 12 odd\tgaps \n and\r\n ends. ", "Ünï  cödé's 3rd\n", " x", "\n\n y\n ", "a b"]
 
 
@@ -28,6 +30,7 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only hold memory
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
