@@ -165,11 +165,14 @@ def device_share_sum_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _row_window(spark, data_dir):
     """Received rows in the feature window recomputed from those rows, and
-    the users with a clean session in that same window."""
-    rows = common.received_rows(spark, data_dir)
+    the users with a clean session in that same window.
+
+    The latest received row is never older than the latest clean session, so
+    the recent span of either covers the window and no older row is joined."""
+    rows = common.recent_received_rows(spark, data_dir, (H,))
     bounds = observation_bounds(rows, [H])
     windowed = attach_bounds(rows, bounds, include_label=False)
-    clean = attach_bounds(common.clean_sessions(spark, data_dir).select("user_id", "watch_date"),
+    clean = attach_bounds(common.recent_sessions(spark, data_dir, (H,)).select("user_id", "watch_date"),
                           bounds, include_label=False)
     users = clean.where("in_feature").select(*KEYS).distinct()
     return windowed, users
