@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("watch_history", "movies", "subscribers")
+TABLES = ("watch_history", "movies", "subscribers", "country_names")
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,9 +1,9 @@
-"""Ready-made reports over a folder holding ``watch_history``, ``movies`` and
-``subscribers`` Parquet tables.
+"""Ready-made reports over a folder holding ``watch_history``, ``movies``,
+``subscribers`` and ``country_names`` Parquet tables.
 
 Every job is a function ``(spark, data_dir) -> DataFrame`` that returns a lazy
 result. Where a job's result can be stated in SQL, a ``<job>.sql`` file
-beside its module gives that statement for DuckDB over the same three tables
+beside its module gives that statement for DuckDB over the same tables
 registered as views; the test suite compares the two.
 """
 

@@ -53,7 +53,12 @@ def _span_days(horizons) -> int:
 def recent_sessions(spark: SparkSession, data_dir: str, horizons=settings.HORIZONS) -> DataFrame:
     """Clean sessions that can fall in a feature or label window of
     ``horizons``, materialised once."""
-    return materialize(recent_clean_sessions(log(spark, data_dir), _span_days(horizons)))
+    return recent_span(spark, data_dir, _span_days(horizons))
+
+
+def recent_span(spark: SparkSession, data_dir: str, span_days: int) -> DataFrame:
+    """Clean sessions of the last ``span_days`` days of the log, materialised once."""
+    return materialize(recent_clean_sessions(log(spark, data_dir), span_days))
 
 
 def received_rows(spark: SparkSession, data_dir: str) -> DataFrame:

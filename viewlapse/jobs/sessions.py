@@ -11,6 +11,8 @@ from viewlapse.operators import keys as key_ops
 from viewlapse.operators.cleaning import current_catalog, rejected_rows
 from viewlapse.plans.exports import write_current_catalog, write_ingested_log, write_joined_sessions
 from viewlapse.session import scratch_path
+from viewlapse.sources import read_csv_table, write_csv
+from viewlapse.sources.tables import WATCH_HISTORY_REQUIRED, WATCH_HISTORY_SCHEMA
 
 SESSION_COLUMNS = ("session_id", "user_id", "movie_id", "watch_date", "device_type",
                    "watch_duration_minutes", "progress_percentage", "action", "ingest_seq")
@@ -94,3 +96,11 @@ def orphan_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows by whole days behind the latest session time already received."""
     return key_ops.lateness_profile(common.log(spark, data_dir))
+
+
+def session_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the whole viewing log as CSV files with a header, for tools that read nothing else,
+    and return it as read back with its declared types."""
+    path = scratch_path(spark, "csv")
+    write_csv(common.log(spark, data_dir), path)
+    return read_csv_table(spark, path, WATCH_HISTORY_SCHEMA, WATCH_HISTORY_REQUIRED, multiline=True)

@@ -91,6 +91,12 @@ def normalize_catalog(catalog: DataFrame, flag: str = "is_original",
     return out
 
 
+def session_rates(df: DataFrame) -> DataFrame:
+    """Add ``completion_rate = progress_percentage / 100``, NULL unless in [0, 1]."""
+    progress = nan_to_null("progress_percentage") / 100.0
+    return df.withColumn("completion_rate", F.when((progress >= 0) & (progress <= 1), progress))
+
+
 def session_measures(df: DataFrame, runtime: str = "duration_minutes",
                      max_ratio: float = settings.MAX_WATCH_RATIO) -> DataFrame:
     """Add ``completion_rate`` and ``watch_ratio`` with implausible values removed.
@@ -99,11 +105,7 @@ def session_measures(df: DataFrame, runtime: str = "duration_minutes",
     ``watch_ratio = watch_duration_minutes / runtime``, NULL unless the
     runtime is positive and the ratio lies in [0, max_ratio]. NaN is NULL.
     """
-    progress = nan_to_null("progress_percentage") / 100.0
     minutes = nan_to_null("watch_duration_minutes")
     dur = nan_to_null(runtime)
     ratio = F.when(dur > 0, minutes / dur)
-    return df.withColumns({
-        "completion_rate": F.when((progress >= 0) & (progress <= 1), progress),
-        "watch_ratio": F.when((ratio >= 0) & (ratio <= max_ratio), ratio),
-    })
+    return session_rates(df).withColumn("watch_ratio", F.when((ratio >= 0) & (ratio <= max_ratio), ratio))

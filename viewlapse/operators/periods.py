@@ -1,0 +1,57 @@
+"""Behaviour and churn at successive cutoffs, counted back from the latest session.
+
+Period ``k`` has its cutoff ``step`` times ``k`` days before the latest session
+time ``T``. All cutoffs lie whole days before ``T``, so a session's age in whole
+days decides every window it belongs to: no join with a table of cutoffs is
+needed, and one aggregation covers all periods.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewlapse import settings
+from viewlapse.functions import days, whole_days_between
+
+
+def with_age(sessions: DataFrame, time_col: str = "watch_date") -> DataFrame:
+    """Add ``last_date`` (the latest session time), ``age_days`` (whole days from the
+    session to it) and ``log_days`` (whole days from the earliest session to it)."""
+    span = sessions.agg(F.max(time_col).alias("last_date"), F.min(time_col).alias("_first"))
+    span = span.select("last_date", whole_days_between("_first", "last_date").alias("log_days"))
+    return (sessions.crossJoin(F.broadcast(span))
+            .withColumn("age_days", whole_days_between(time_col, "last_date")))
+
+
+def period_behaviour(aged: DataFrame, first: int, last: int | Column, step: int = settings.HORIZON_DAYS,
+                     window: int = settings.FEATURE_WINDOW_DAYS,
+                     trailing: Sequence[int] = settings.TRAILING_WINDOWS) -> DataFrame:
+    """One row per period ``first..last`` and user with a session in the ``window`` days up to its cutoff.
+
+    ``aged`` comes from :func:`with_age` and holds distinct sessions with
+    ``user_id`` and ``watch_duration_minutes``. Columns: ``period, cutoff,
+    user_id, recency_days, sessions_<N>d`` for each trailing window,
+    ``watch_minutes_<window>d`` (NULL when no minutes are known) and ``churn``: 1 without a
+    session in the ``step`` days after the cutoff. Period 0 ends at the latest
+    session, so its ``churn`` is not known yet and NULL.
+    """
+    age = F.col("age_days")
+    since = F.greatest(F.lit(first), (F.floor((age - window) / step) + 1).cast("int"))
+    until = F.least(last if isinstance(last, Column) else F.lit(last), (F.floor(age / step) + 1).cast("int"))
+    before = F.col("_before")
+    rows = (aged.where(since <= until)
+            .select("user_id", "last_date", "age_days", "watch_duration_minutes",
+                    F.explode(F.sequence(since, until)).alias("period"))
+            .withColumn("_before", age - step * F.col("period")))
+    counts = [F.count_if((before >= 0) & (before < n)).alias(f"sessions_{n}d") for n in trailing]
+    users = rows.groupBy("period", "last_date", "user_id").agg(
+        F.min(F.when(before >= 0, before)).alias("recency_days"), *counts,
+        F.sum(F.when(before >= 0, F.col("watch_duration_minutes"))).alias(f"watch_minutes_{window}d"),
+        F.count_if(before < 0).alias("_after"))
+    churn = F.when(F.col("period") > 0, (F.col("_after") == 0).cast("int"))
+    return users.where(F.col("recency_days").isNotNull()).select(
+        "period", (F.col("last_date") - days(step * F.col("period"))).alias("cutoff"), "user_id", "recency_days",
+        *[f"sessions_{n}d" for n in trailing], f"watch_minutes_{window}d", churn.alias("churn"))

@@ -5,6 +5,7 @@ from viewlapse.sources.tables import (
     SUBSCRIBERS_SCHEMA,
     WATCH_HISTORY_SCHEMA,
     conform_schema,
+    read_country_names,
     read_csv_table,
     read_movies,
     read_subscribers,
@@ -16,6 +17,6 @@ from viewlapse.sources.tables import (
 
 __all__ = [
     "MOVIES_SCHEMA", "SUBSCRIBERS_SCHEMA", "WATCH_HISTORY_SCHEMA", "conform_schema",
-    "read_csv_table", "read_movies", "read_subscribers", "read_table",
+    "read_country_names", "read_csv_table", "read_movies", "read_subscribers", "read_table",
     "read_watch_history", "write_csv", "write_table",
 ]

@@ -75,8 +75,16 @@ SUBSCRIBERS_SCHEMA = T.StructType([
 ])
 SUBSCRIBERS_REQUIRED = ("user_id",)
 
-# Text tokens that mean "missing" in CSV input, besides the empty cell.
-NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>", "n/a", "-NaN", "-nan")
+# Text that means "missing" in CSV input, besides the empty cell.
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+COUNTRY_NAMES_SCHEMA = T.StructType([
+    T.StructField("spelling", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("ingest_seq", T.LongType()),
+])
+COUNTRY_NAMES_REQUIRED = ("spelling", "country")
 
 
 def conform_schema(df: DataFrame, schema: T.StructType,
@@ -130,28 +138,40 @@ def read_subscribers(spark: SparkSession, location: str) -> DataFrame:
                       SUBSCRIBERS_SCHEMA, SUBSCRIBERS_REQUIRED)
 
 
+def read_country_names(spark: SparkSession, location: str) -> DataFrame:
+    """Known spellings of country names, each with the one name to use."""
+    return read_table(spark, _table_path(location, "country_names"), COUNTRY_NAMES_SCHEMA, COUNTRY_NAMES_REQUIRED)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
                    required: tuple[str, ...] = (), null_tokens=NULL_TOKENS,
                    multiline: bool = False) -> DataFrame:
     """Read a headed CSV as text, null the missing-value tokens, then cast by name.
 
     Reading as text first keeps a bad cell from failing the read and lets the
-    columns arrive in any order. ``multiline`` handles quoted line breaks but
-    stops Spark from splitting a file across tasks, so it is off by default.
+    columns arrive in any order. A token counts only as the exact text of a cell.
+    ``multiline`` handles quoted line breaks but stops Spark from splitting a file across
+    tasks; :func:`write_csv` therefore writes files of bounded length.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
+    raw = (spark.read.option("header", True).option("escape", '"').option("lineSep", "\n")
            .option("multiLine", multiline).option("mode", "PERMISSIVE").csv(path))
     tokens = list(null_tokens)
     cleaned = raw.select(*[
-        F.when(F.trim(F.col(f"`{c}`")).isin(tokens), None).otherwise(F.col(f"`{c}`")).alias(c.strip())
+        F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c.strip())
         for c in raw.columns
     ])
     return conform_schema(cleaned, schema, required)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headed CSV that keeps surrounding spaces."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Overwrite ``path`` with headed CSV files that keep every value as it is.
+
+    All cells are quoted, so spaces, quotes, commas and line breaks survive;
+    numbers and times are written in full precision.
+    """
+    text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    (text.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("lineSep", "\n").option("maxRecordsPerFile", rows_per_file)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
