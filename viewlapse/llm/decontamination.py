@@ -30,6 +30,7 @@ STEP = 8
 SPANS = (2, 4, 8)  # window lengths in steps
 PASSAGE = 4 * STEP
 _CHUNK_WORDS = 1 << 17
+_CACHED_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,21 @@ class Settings:
     block_items: int = 10_000
 
 
-def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
-    """Length of the longest common subsequence of two word sequences; word 0 matches nothing."""
+def word_places(item: np.ndarray) -> dict[int, int]:
+    """For each word of a sequence its places there, as the bits of a number; word 0 has none."""
     places: dict[int, int] = {}
     for i, word in enumerate(item.tolist()):
-        places[word] = places.get(word, 0) | 1 << i
-    places.pop(0, None)
+        if word:
+            places[word] = places.get(word, 0) | 1 << i
+    return places
+
+
+def common_subsequence(item: np.ndarray, text: np.ndarray, places: dict[int, int] | None = None) -> int:
+    """Length of the longest common subsequence of two word sequences; word 0 matches nothing.
+
+    ``places`` are the item's :func:`word_places`, to be given when one item meets many texts.
+    """
+    places = word_places(item) if places is None else places
     full = (1 << len(item)) - 1
     state = full
     for word in text[text > 0].tolist():
@@ -84,17 +94,38 @@ def encode_words(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     return documents.mapInArrow(encode, f"k {kind}, w binary")
 
 
+def _row_sums(table: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """For each row of ``grid`` the sum of the rows of ``table`` that it numbers from 1; 0 adds nothing.
+
+    A few hundred rows at a time stay in the processor's cache.
+    """
+    table = np.concatenate((np.zeros((1, table.shape[1]), table.dtype), table))
+    total = np.empty((len(grid), table.shape[1]), table.dtype)
+    spare = np.empty((min(len(grid), _CACHED_ROWS), table.shape[1]), table.dtype)
+    for low in range(0, len(grid), _CACHED_ROWS):
+        rows, block = grid[low:low + _CACHED_ROWS], total[low:low + _CACHED_ROWS]
+        table.take(rows[:, 0], axis=0, out=block, mode="clip")
+        for column in range(1, grid.shape[1]):
+            block += table.take(rows[:, column], axis=0, out=spare[:len(rows)], mode="clip")
+    return total
+
+
+def _fill_up(values: np.ndarray, lengths: np.ndarray, multiple: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lists that lie one after another in ``values``, each filled up with 0 to a multiple of a length; and their new lengths."""
+    padded = -(-lengths // multiple) * multiple
+    out = np.zeros(int(padded.sum()), np.int64)
+    moved = np.cumsum(padded) - padded - np.cumsum(lengths) + lengths
+    out[np.arange(len(values)) + np.repeat(moved, lengths)] = values
+    return out, padded
+
+
 class _Steps:
     """Several texts in steps of eight words; each text is filled up to whole passages of four steps with word 0."""
 
     def __init__(self, texts: list[np.ndarray]):
         lengths = np.array([len(t) for t in texts], np.int64)
-        padded = -(-lengths // PASSAGE) * PASSAGE
-        start = np.cumsum(padded) - padded
-        words = np.zeros(int(padded.sum()), np.int64)
-        inside = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        words[np.repeat(start, lengths) + inside] = np.concatenate(texts)
-        self.first, self.counts = start // STEP, padded // STEP
+        words, padded = _fill_up(np.concatenate(texts), lengths, PASSAGE)
+        self.first, self.counts = (np.cumsum(padded) - padded) // STEP, padded // STEP
         self.grid = words.reshape(-1, STEP)
         known = np.flatnonzero(words)
         self.words, self.passage = words[known] - 1, known // PASSAGE
@@ -102,11 +133,15 @@ class _Steps:
 
     def sums(self, places: np.ndarray) -> np.ndarray:
         """The summed places of the words of every step."""
-        padded = np.concatenate((np.zeros((1, places.shape[1]), places.dtype), places))
-        total = padded.take(self.grid[:, 0], axis=0)
-        for column in range(1, STEP):
-            total += padded.take(self.grid[:, column], axis=0)
-        return total
+        return _row_sums(places, self.grid)
+
+    def sums_by_word(self, passages: np.ndarray, words: int) -> np.ndarray:
+        """For each of ``words`` words the sum of the rows of the passages it occurs in, once for each occurrence."""
+        counts = np.bincount(self.words, minlength=words)
+        found, padded = _fill_up(self.passage[np.argsort(self.words, kind="stable")] + 1, counts, STEP)
+        owner = np.repeat(np.arange(words), padded // STEP)
+        partial = np.ascontiguousarray(_row_sums(passages, found.reshape(-1, STEP)).T)
+        return np.stack([np.bincount(owner, line, words) for line in partial], axis=1)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -171,14 +206,13 @@ def latent_space(encoded: DataFrame, words: int, width: str, dimensions: int) ->
     squares = (idf ** 2).astype(np.float32)
 
     def project(steps: _Steps, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        norm = np.sqrt(np.bincount(steps.passage, squares[steps.words], steps.passages)) + 1e-9
+        norm = (np.sqrt(np.bincount(steps.passage, squares[steps.words], steps.passages)) + 1e-9).astype(np.float32)
         return steps.sums(basis).reshape(steps.passages, -1, basis.shape[1]).sum(axis=1) / norm[:, None], norm
 
     def power(basis: np.ndarray) -> Callable[[_Steps], np.ndarray]:
         def one(steps: _Steps) -> np.ndarray:
             near, norm = project(steps, basis)
-            weighted = np.ascontiguousarray((near / norm[:, None]).T)
-            return np.stack([np.bincount(steps.words, line[steps.passage], words) for line in weighted], axis=1) * idf[:, None]
+            return steps.sums_by_word(near / norm[:, None], words) * idf[:, None]
         return one
 
     def gram(basis: np.ndarray) -> Callable[[_Steps], np.ndarray]:
@@ -241,10 +275,14 @@ def _search(rows: DataFrame, items: list, types: str, settings: Settings) -> Dat
     key, item = (part.split("`")[1] for part in names_text[:2])
     schema = pa.schema([(item, pa.infer_type(names))])
 
+    item_places: dict[int, dict[int, int]] = {}
+
     def judge(own: np.ndarray, number: int, start: int) -> tuple[float, bool] | None:
         size = len(sequences[number])
         region = own[max(0, start - size // 2):start + max(size, int(spans[number]) * STEP) + size // 2]
-        overlap = common_subsequence(sequences[number], region) / size
+        if number not in item_places:
+            item_places[number] = word_places(sequences[number])
+        overlap = common_subsequence(sequences[number], region, item_places[number]) / size
         if overlap >= settings.copied:
             return overlap, False
         reply = replies[number]
@@ -261,22 +299,24 @@ def _search(rows: DataFrame, items: list, types: str, settings: Settings) -> Dat
             reach = 1
             for span in SPANS:
                 while reach < span:  # a window of twice the length is two neighbours
-                    same = (owner[reach:] == owner[:-reach])[:, None]
-                    window = np.concatenate((window[:-reach] + window[reach:] * same, window[-reach:]))
+                    same = (owner[reach:] == owner[:-reach]).astype(np.float32)[:, None]
+                    window[:-reach] += window[reach:] * same
                     reach *= 2
                 group = np.flatnonzero(spans == span)
                 if not len(group):
                     continue
-                norm = np.sqrt(np.einsum("ij,ij->i", window, window))[:, None] + 1e-9
-                for low in range(0, len(window), 4096):
-                    near = window[low:low + 4096] @ vectors[group].T / norm[low:low + 4096]
-                    for at, column in zip(*np.nonzero(near >= settings.least_cosine)):
-                        place, number = low + int(at), int(group[column])
+                norm = np.sqrt(np.einsum("ij,ij->i", window, window)) + 1e-9
+                least, ends = (settings.least_cosine * norm).astype(np.float32)[:, None], np.ascontiguousarray(vectors[group].T)
+                for low in range(0, len(window), _CACHED_ROWS):
+                    near = window[low:low + _CACHED_ROWS] @ ends
+                    for hit in np.flatnonzero(near >= least[low:low + _CACHED_ROWS]).tolist():
+                        at, column = divmod(hit, len(group))
+                        place, number = low + at, int(group[column])
                         pair = (int(owner[place]), number)
                         verdict = None if pair in best and best[pair][0] == 1.0 else judge(
                             texts[pair[0]], number, (place - int(steps.first[pair[0]])) * STEP)
                         if verdict:
-                            best[pair] = max(best.get(pair, (0.0, 0.0, True)), (verdict[0], float(near[at, column]), verdict[1]))
+                            best[pair] = max(best.get(pair, (0.0, 0.0, True)), (verdict[0], float(near[at, column] / norm[place]), verdict[1]))
             if best:
                 pairs = list(best)
                 yield pa.RecordBatch.from_arrays(
