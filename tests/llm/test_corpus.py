@@ -161,6 +161,18 @@ def test_word_scores_and_probabilities(spark):
     assert all(r.train_tokens == 0 and r.n_known == 0 and r.score < 0 for r in nothing)
 
 
+def test_scores_use_the_whole_tree_whatever_is_held(spark):
+    documents = table(spark, ODD + [" ".join(prose(s, 80)) for s in range(20)])
+    learned = documents.where("doc_id % 3 > 0")
+
+    def scores(most_entries):
+        settings = suffix_tree.Settings(least_count=3, least_gain=1.0, most_entries=most_entries)
+        return [r.score for r in suffix_tree.score_texts(documents, learned, settings=settings).orderBy("doc_id").collect()]
+    whole = scores(1_000_000)
+    for most_entries in (600, 100):
+        assert scores(most_entries) == pytest.approx(whole, rel=1e-9)
+
+
 def test_cheapest_repair():
     def cost(roles, path):
         total, before = 0.0, 0

@@ -5,7 +5,9 @@ to five bytes back. Texts are read as lower-case words with one space after each
 one end mark. A context is kept if it was seen often enough and if what
 follows it differs enough from what follows its own shorter suffix (a
 log-likelihood ratio). Each kept distribution is smoothed towards that of the next shorter kept
-context, down to all 256 bytes alike, so every text has a probability.
+context, down to all 256 bytes alike, so every text has a probability. A tree too large to be
+held in memory is split: its frequent contexts are looked up where the text is read, the
+others by a join, so that scores come from the whole tree whatever its size.
 
 The word score is that of an add-a-half unigram model over the same words. Its counts are
 exact for every word: frequent words, of which there can only be so many, are
@@ -15,7 +17,7 @@ looked up where the text is read; the rest is joined with the full count table.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,8 @@ class Settings:
     """How the tree is grown.
 
     ``least_count``: times a context must be seen; ``least_gain``: log-likelihood ratio over its suffix;
-    ``smoothing``: weight, in observations, of the shorter context. ``most_entries`` bounds the model that
-    is broadcast: a larger tree is cut back by raising ``least_count``.
+    ``smoothing``: weight, in observations, of the shorter context. ``most_entries`` bounds the part
+    that is broadcast: the most frequent contexts of a larger tree.
     """
 
     least_count: int = 8
@@ -48,15 +50,25 @@ class Settings:
 
 @dataclass(frozen=True)
 class Tree:
-    """By depth: contexts and their totals, and (context, next byte) codes and their counts; all in ascending order."""
+    """By depth: contexts and their totals, and (context, next byte) codes and their counts; all in ascending order.
+
+    A tree with more entries than may be held has the contexts seen less often in ``rest`` (``depth``, ``code``,
+    ``n``, ``total``). Frequent contexts that aren't kept then stand here with a total of -1, to tell them from rare ones.
+    """
 
     contexts: tuple[tuple[np.ndarray, np.ndarray], ...]
     entries: tuple[tuple[np.ndarray, np.ndarray], ...]
     smoothing: float
+    rest: DataFrame | None = None
 
     def log_probability(self, windows: np.ndarray) -> np.ndarray:
-        """Base-10 log probability of each window's last byte after the bytes before it."""
+        """Base-10 log probability of each window's last byte after the bytes before it, from the contexts held here."""
+        return np.log10(self.chances(windows)[0])
+
+    def chances(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """That probability, and the depth down to which it is final: only longer contexts can be in ``rest``."""
         chance = np.full(len(windows), 1 / 256)
+        final = np.full(len(windows), -1, np.int32)
         for depth in range(DEPTH + 1):
             keys, totals = self.contexts[depth]
             if not len(keys):
@@ -65,7 +77,8 @@ class Tree:
             seen = _look_up(keys, totals, code >> np.uint64(8))
             own = _look_up(*self.entries[depth], code)
             chance = np.where(seen > 0, (own + self.smoothing * chance) / (seen + self.smoothing), chance)
-        return np.log10(chance)
+            final[seen != 0] = depth
+        return chance, final
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -157,11 +170,16 @@ def grow_tree(windows: DataFrame, settings: Settings = Settings()) -> Tree:
     gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected"))).over(own)
     kept = (longer.join(suffix, ["depth", "short"]).withColumn("gain", gain).where(F.col("gain") >= settings.least_gain)
             .select("depth", "code", "n", "total").unionByName(totals.where("depth = 0")))
-    kept = materialize(kept)
-    least = settings.least_count
-    while kept.where(F.col("total") >= least).count() > settings.most_entries:
-        least *= 2
-    table = kept.where(F.col("total") >= least).toArrow()
+    held, rest = materialize(kept), None
+    if held.count() > settings.most_entries:
+        context = F.shiftleft(F.shiftright("code", 8), 8).alias("code")
+        seen = totals.groupBy("depth", context).agg(F.lit(0).cast("long").alias("n"), F.first("total").alias("total"))
+        marked = materialize(held.unionByName(seen.join(held.select("depth", context).distinct(), ["depth", "code"], "left_anti")))
+        least = settings.least_count
+        while marked.where(F.col("total") >= least).count() > settings.most_entries:
+            least *= 2
+        held, rest = marked.where(F.col("total") >= least), held.where(F.col("total") < least)
+    table = held.toArrow()
     depths, codes, n, total = (table.column(c).to_numpy() for c in ("depth", "code", "n", "total"))
     contexts, entries = [], []
     for level in range(DEPTH + 1):
@@ -170,8 +188,26 @@ def grow_tree(windows: DataFrame, settings: Settings = Settings()) -> Tree:
         keys = codes[here].astype(np.uint64)
         entries.append((keys, n[here].astype(np.float64)))
         above, at = np.unique(keys >> np.uint64(8), return_index=True)
-        contexts.append((above, total[here][at].astype(np.float64)))
-    return Tree(tuple(contexts), tuple(entries), settings.smoothing)
+        contexts.append((above, np.where(n[here][at] > 0, total[here][at], -1).astype(np.float64)))
+    return Tree(tuple(contexts), tuple(entries), settings.smoothing, rest)
+
+
+def _rare_contexts(asked: DataFrame, tree: Tree) -> DataFrame:
+    """What the contexts in ``tree.rest`` add to the log probability of each ``row``, as ``more``.
+
+    ``asked`` has a row for every ``window`` of a text that they may change, with its ``chance`` and ``final`` depth so far.
+    """
+    branches = tree.rest.groupBy("depth", F.shiftright("code", 8).alias("context")).agg(
+        F.first("total").alias("total"), F.map_from_entries(F.collect_list(F.struct(F.col("code").bitwiseAND(255), "n"))).alias("next"))
+    windows = asked.groupBy("window").agg(F.min("chance").alias("chance"), F.min("final").alias("final"))
+    steps = windows.select("window", "chance", F.explode(F.sequence(F.col("final") + 1, F.lit(DEPTH))).alias("depth")).withColumn(
+        "context", F.shiftright(F.col("window").bitwiseAND(F.expr("shiftleft(1L, 8 * (depth + 1)) - 1")), 8))
+    own = F.coalesce(F.try_element_at("next", F.col("window").bitwiseAND(255)), F.lit(0))
+    found = steps.join(branches, ["depth", "context"]).groupBy("window").agg(
+        F.min("chance").alias("chance"), F.sort_array(F.collect_list(F.struct("depth", "total", own.alias("n")))).alias("found"))
+    chance = F.aggregate("found", F.col("chance"), lambda shorter, at: (at["n"] + tree.smoothing * shorter) / (at["total"] + tree.smoothing))
+    changed = found.select("window", (F.log10(chance) - F.log10("chance")).alias("more"))
+    return asked.select("row", "window").join(changed, "window").groupBy("row").agg(F.sum("more").alias("more"))
 
 
 def score_texts(documents: DataFrame, learned: DataFrame, key: str = "doc_id", text: str = "text",
@@ -189,10 +225,11 @@ def score_texts(documents: DataFrame, learned: DataFrame, key: str = "doc_id", t
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
     known = words.where(F.col("n") > tokens / frequent_words).toArrow()  # fewer than frequent_words rows, whatever the input
     order = np.argsort(known.column("word").to_numpy().astype(np.uint64))
-    model = spark.sparkContext.broadcast((tree, known.column("word").to_numpy().astype(np.uint64)[order],
+    model = spark.sparkContext.broadcast((replace(tree, rest=None), known.column("word").to_numpy().astype(np.uint64)[order],
                                           known.column("n").to_numpy().astype(np.float64)[order]))
     mark = hash_of("\n")
     kind = documents.schema[key].dataType.simpleString()
+    split = tree.rest is not None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, frequent, often = model.value
@@ -205,8 +242,14 @@ def score_texts(documents: DataFrame, learned: DataFrame, key: str = "doc_id", t
                 packed = np.sort(windows << np.uint64(16) | owner.astype(np.uint64))
                 windows = packed >> np.uint64(16)
                 new = np.concatenate(([True], windows[1:] != windows[:-1]))
-                chance = tree.log_probability(windows[new])[np.cumsum(new) - 1]
-                total = np.bincount((packed & np.uint64(0xFFFF)).astype(np.int64), chance, count)
+                chance, final = tree.chances(windows[new])
+                place, owner = np.cumsum(new) - 1, (packed & np.uint64(0xFFFF)).astype(np.int64)
+                total = np.bincount(owner, np.log10(chance)[place], count)
+                loose = np.flatnonzero(final[place] < DEPTH) if split else np.zeros(0, np.int64)
+                loose = loose[np.argsort(owner[loose], kind="stable")]
+                asked = pa.StructArray.from_arrays([pa.array(windows[loose].astype(np.int64)), pa.array(chance[place[loose]]),
+                                                    pa.array(final[place[loose]])], names=["window", "chance", "final"])
+                asked = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[loose], np.arange(count + 1)).astype(np.int32)), asked)
                 rows = np.concatenate((rows, np.arange(count)))
                 words = np.concatenate((words, np.full(count, mark, np.uint64)))
                 seen = _look_up(frequent, often, words)
@@ -217,16 +260,21 @@ def score_texts(documents: DataFrame, learned: DataFrame, key: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays(
                     [part.column("k"), pa.array(np.bincount(rows, minlength=count)), pa.array(np.bincount(rows[met], minlength=count)),
                      pa.array(np.bincount(rows[met], np.log10(seen[met] + 0.5), count).astype(float)), pa.array(total.astype(float)),
-                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(words[rare].astype(np.int64)))],
-                    names=["key", "n_tokens", "n_known", "base", "score", "rare"])
+                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(words[rare].astype(np.int64))), asked],
+                    names=["key", "n_tokens", "n_known", "base", "score", "rare", "asked"])
 
     scored = (documents.select(F.col(key).alias("k"), F.col(text).alias("t"))
-              .mapInArrow(score, f"key {kind}, n_tokens long, n_known long, base double, score double, rare array<long>"))
+              .mapInArrow(score, f"key {kind}, n_tokens long, n_known long, base double, score double, rare array<long>, "
+                           "asked array<struct<window: long, chance: double, final: int>>"))
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row")
             .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_base"), F.count("n").alias("rare_known")))
+    scores = scored.drop("rare", "asked").join(rare, "row", "left")
+    if split:
+        more = _rare_contexts(scored.select("row", F.inline("asked")), tree)
+        scores = scores.join(more, "row", "left").withColumn("score", F.col("score") + F.coalesce("more", F.lit(0.0)))
     whole = float(np.log10(tokens + 0.5 * (distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scores.select(
         F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * whole).alias("base_score"), "score")
