@@ -112,6 +112,18 @@ def test_cutoffs_need_evidence(spark):
         ("many", 1): False, ("many", 0): True, ("few", 1): False, ("few", 0): False, (None, 1): False, (None, 0): True}
 
 
+def test_cutoffs_of_small_strata(spark):
+    def rows(stratum, odd):  # made-up texts: plain ones are good, those with symbols bad, and some good ones are in capitals
+        return ([(stratum, "plain words in a row", 1)] * (250 - odd) + [(stratum, "PLAIN WORDS IN A ROW", 1)] * odd
+                + [(stratum, "## some ## words", 0)] * 20 + [(stratum, "BAD WORDS IN A ROW", 0)] * 20)
+    labelled = quality.measure(table(spark, [row for i in range(4) for row in rows(f"l{i}", 10 * (i == 3))], "lang string, text string, quality int"))
+    chosen = {r.stratum: set(r.cutoffs) for r in quality.choose_cutoffs(labelled, "lang", "quality").collect()}
+    assert chosen == {"l0": {"symbols", "capitals"}, "l1": {"symbols", "capitals"}, "l2": {"symbols", "capitals"}, "l3": {"symbols"}}
+    steps = quality.lowering_steps()
+    assert sorted(step for own in steps.values() for step in own) == list(range(1, 3 * len(quality.CUTOFFS) + 1))
+    assert all(own == sorted(own, reverse=True) for own in steps.values())
+
+
 # Credentials in these tests are made up.
 LIVE, COPIED = "ab12" * 6, "cd34" * 6
 

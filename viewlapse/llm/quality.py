@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good texts.
 
 A rule rejects a text when one of its signals is above a cutoff. Cutoffs are
-chosen on labelled rows, for every stratum by itself: a cutoff may be used only
-if the exact binomial test shows, with the error shared out over all tests of
-all strata (Bonferroni), that it rejects no more than the allowed share of
-good texts. Among those that reject more bad texts than good ones, the one
+chosen on labelled rows, for every stratum by itself. The cutoffs are lowered in
+one fixed order, and after each step the exact binomial test must show that all rules
+together reject no more than the allowed share of good texts; the first step that
+fails ends the order. As each step rejects all that the steps before it reject, every test
+may use the whole allowance, and only the strata share the error. Among the cutoffs
+reached that reject more bad texts than good ones, the one
 that rejects most bad texts is taken. A
 stratum with too few labels to show anything rejects nothing. Everything runs as
 DataFrame expressions.
@@ -26,6 +28,8 @@ WINDOW = 5
 MAX_FALSE_REJECTION = 0.02
 ERROR = 0.05
 CUTOFFS = tuple(round(0.02 * step, 2) for step in range(1, 50))
+# How far each signal's cutoff is lowered, in this order: first what ordinary prose hardly reaches, then signals that it has least of.
+ORDER = (("symbols", 0.1), ("capitals", 0.3), ("repeats", 0.2), ("symbols", 0.0), ("repeats", 0.0), ("capitals", 0.0))
 
 
 def repeated_words(words: Column, size: int = WINDOW) -> Column:
@@ -107,34 +111,60 @@ def binomial_tail(hits: Column, trials: Column, share: float) -> Column:
     return F.when(k >= n * share + 1, F.lit(1.0)).otherwise(F.least(peak * total, F.lit(1.0)))
 
 
+def lowering_steps(cutoffs: tuple[float, ...] = CUTOFFS, order: tuple[tuple[str, float], ...] = ORDER) -> dict[str, list[int]]:
+    """For every signal, the number of the step (from 1) that lowers its cutoff to each of ``cutoffs``."""
+    steps: dict[str, dict[float, int]] = {name: {} for name, _ in order}
+    for name, least in order:
+        for cutoff in sorted(cutoffs, reverse=True):
+            if cutoff >= least and cutoff not in steps[name]:
+                steps[name][cutoff] = sum(map(len, steps.values())) + 1
+    return {name: [own[c] for c in cutoffs] for name, own in steps.items()}
+
+
 def choose_cutoffs(labelled: DataFrame, stratum: str, good: str, max_false_rejection: float = MAX_FALSE_REJECTION,
                    error: float = ERROR, cutoffs: tuple[float, ...] = CUTOFFS) -> DataFrame:
     """One row per stratum with a map ``cutoffs`` from signal to the cutoff that may be used.
 
-    ``labelled`` has the columns of :func:`measure`; ``good`` names its 0/1 label.
+    ``labelled`` has the columns of :func:`measure`; ``good`` names its 0/1 label. ``cutoffs`` ascend.
     With probability ``1 - error`` no stratum rejects more than
-    ``max_false_rejection`` of its good texts; the allowance is shared out over the signals.
+    ``max_false_rejection`` of its good texts, by all signals together.
     Rows with another label are left out. A null stratum is a stratum.
     """
-    own = signals()
-    level = max_false_rejection / len(own)
     grid = F.array(*[F.lit(c) for c in cutoffs])
-    each = F.explode(F.array(*[F.struct(F.lit(name).alias("signal"), value.alias("value")) for name, value in own.items()]))
-    rows = labelled.where(F.col(good).isin(0, 1)).select(F.col(stratum).alias("stratum"), F.col(good).alias("good"), each.alias("s"))
-    above = F.size(F.filter(grid, lambda c: c < F.col("s.value")))
-    counted = rows.groupBy("stratum", "s.signal", above.alias("above")).agg(
-        F.sum(F.col("good").cast("long")).alias("good"), F.sum(1 - F.col("good").cast("long")).alias("bad"))
+    steps = lowering_steps(cutoffs)
+
+    def reached(name: str, value: Column) -> Column:
+        above = F.size(F.filter(grid, lambda c: c < value))
+        step = F.get(F.array(*[F.lit(s) for s in steps[name]]), above - 1)
+        return F.struct(F.lit(name).alias("signal"), above.alias("above"), step.alias("step"))
+
+    each = [reached(name, value) for name, value in signals().items()]
+    rows = labelled.where(F.col(good).isin(0, 1)).select(F.col(stratum).alias("stratum"), F.col(good).cast("long").alias("good"), F.array(*each).alias("s"))
+
+    # The first step that rejects a text; 0 stands for the state before any step, which must pass as well.
+    last = sum(map(len, steps.values())) + 1
+    met = F.coalesce(F.array_min(F.transform("s", lambda s: s["step"])), F.lit(last))
+    hits = rows.groupBy("stratum", met.alias("step")).agg(F.sum("good").alias("good"))
+    start = hits.select("stratum").distinct().select("stratum", F.lit(0).alias("step"), F.lit(0).cast("long").alias("good"))
+    whole = Window.partitionBy("stratum")
+    tests = hits.unionByName(start).select("stratum", "step", F.sum("good").over(whole.orderBy("step")).alias("false"), F.sum("good").over(whole).alias("n"))
+    share = error / max(1, start.count())
+    passed = (F.col("n") > 0) & (binomial_tail(F.col("false"), F.col("n"), max_false_rejection) <= share)
+    ends = tests.groupBy("stratum").agg(F.min(F.when((F.col("step") == last) | ~passed, F.col("step"))).alias("end"))
+    ends = ends.select(F.col("stratum").alias("_stratum"), F.coalesce("end", F.lit(last)).alias("end"))
+
+    counted = rows.select("stratum", "good", F.inline("s")).where("above > 0").groupBy("stratum", "signal", "above", "step").agg(
+        F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
     # A row for every cutoff, also where no text lies between two of them.
-    every = counted.select("stratum", "signal").distinct().withColumn("above", F.explode(F.sequence(F.lit(0), F.lit(len(cutoffs)))))
-    filled = every.withColumns({"good": F.lit(0).cast("long"), "bad": F.lit(0).cast("long")}).unionByName(counted)
-    merged = filled.groupBy("stratum", "signal", "above").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    whole = Window.partitionBy("stratum", "signal")
-    higher = whole.orderBy(F.desc("above"))
-    rejected = merged.select("stratum", "signal", "above", F.sum("good").over(higher).alias("false"), F.sum("bad").over(higher).alias("true"),
-                             F.sum("good").over(whole).alias("n"), F.col("above").alias("place")).where("above > 0")
-    tests = rejected.withColumn("tests", F.lit(len(own) * len(cutoffs)) * F.lit(rejected.select("stratum").distinct().count()))
-    allowed = tests.where((F.col("n") > 0) & (F.col("true") > F.col("false")) & (binomial_tail(F.col("false"), F.col("n"), level) <= error / F.col("tests")))
-    best = allowed.groupBy("stratum", "signal").agg(F.max(F.struct("true", F.get(grid, F.col("place") - 1).alias("cutoff"))).alias("best"))
+    places = F.explode(F.array(*[F.struct(F.lit(name).alias("signal"), F.lit(at + 1).alias("above"), F.lit(step).alias("step"))
+                                 for name, own in steps.items() for at, step in enumerate(own)]))
+    every = counted.select("stratum").distinct().select("stratum", places.alias("p")).select(
+        "stratum", "p.*", F.lit(0).cast("long").alias("good"), F.lit(0).cast("long").alias("bad"))
+    merged = every.unionByName(counted).groupBy("stratum", "signal", "above", "step").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    higher = Window.partitionBy("stratum", "signal").orderBy(F.desc("above"))
+    rejected = merged.select("stratum", "signal", "above", "step", F.sum("good").over(higher).alias("false"), F.sum("bad").over(higher).alias("true"))
+    allowed = rejected.join(ends, F.col("stratum").eqNullSafe(F.col("_stratum"))).where((F.col("step") < F.col("end")) & (F.col("true") > F.col("false")))
+    best = allowed.groupBy("stratum", "signal").agg(F.max(F.struct("true", F.get(grid, F.col("above") - 1).alias("cutoff"))).alias("best"))
     return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("signal", "best.cutoff"))).alias("cutoffs"))
 
 
