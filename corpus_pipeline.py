@@ -19,17 +19,17 @@ from viewlapse.llm.near_duplicates import near_duplicates
 from viewlapse.llm.packing import pack
 from viewlapse.llm.queries import tokenizer_definition
 from viewlapse.llm.secrets import redact, scan_secrets
-from viewlapse.session import materialize
+from viewlapse.session import materialize, number_rows
 
 LEAST_LANGUAGE_SCORE = 0.25
 CAPACITY = 1024
 END_ID = 2
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``ids`` (one column ``id``)."""
-    listed = broadcast_if_small(materialize(ids.distinct()))
-    return docs.join(listed, docs["doc_id"] == listed["id"], "left_anti")
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents of a numbered table whose number isn't in ``rows`` (one column ``row``)."""
+    listed = broadcast_if_small(materialize(rows.distinct()))
+    return numbered.join(listed, "row", "left_anti").select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,34 +48,41 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Rows that repeat an id are one document; any of them stays. Rows without an id all stay.
+    Only texts are compared: rows that share an id, or have none, are documents like all others.
     """
-    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count():
-        docs = materialize(docs.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")))
-    classes = near_duplicates(docs)
-    return _without(docs, classes.where("doc_id <> class_id").select(F.col("doc_id").alias("id")))
+    numbered = number_rows(docs)
+    classes = near_duplicates(numbered.select("row", "document.text"), key="row")
+    linked = materialize(classes.where("n_links > 0").select("row", "class_id"))
+    ids = linked.join(numbered.select("row", "document.doc_id"), "row")
+    first = ids.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return _without(numbered, linked.select("row").join(first.select("first.row"), "row", "left_anti"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the ``benchmark`` table."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    return _without(docs, find_leaks(docs, benchmark).select(F.col("doc_id").alias("id")))
+    numbered = number_rows(docs)
+    return _without(numbered, find_leaks(numbered.select("row", "document.text"), benchmark, key="row").select("row"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace live-looking secrets by a mark; every document stays."""
-    found = scan_secrets(docs).where(F.exists("secrets", lambda s: s["live"]))
-    table = broadcast_if_small(materialize(found.select(F.col("doc_id").alias("_id"), F.col("secrets").alias("_secrets"))))
-    joined = docs.join(table, docs["doc_id"] == table["_id"], "left")
-    hit = table["_secrets"].isNotNull()
-    text = F.when(hit, redact(docs["text"], table["_secrets"])).otherwise(docs["text"])
-    changed = {"text": text, "n_chars": F.when(hit, F.length(text)).otherwise(docs["n_chars"]).cast("long")}
-    return joined.select(*[changed.get(c, docs[f"`{c}`"]).alias(c) for c in docs.columns])
+    numbered = number_rows(docs)
+    found = scan_secrets(numbered.select("row", "document.text", "document.source"), key="row", repository="row")
+    table = broadcast_if_small(materialize(found.where(F.exists("secrets", lambda s: s["live"]))))
+    joined = numbered.join(table, "row", "left")
+    hit, own = F.col("secrets").isNotNull(), F.col("document.text")
+    text = F.when(hit, redact(own, F.col("secrets"))).otherwise(own)
+    changed = {"text": text, "n_chars": F.when(hit, F.length(text)).otherwise(F.col("document.n_chars")).cast("long")}
+    return joined.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences: one row per piece with its ids and place."""
-    return pack(docs, tokenizer_definition("byte_bpe_50k.json"), END_ID, CAPACITY)
+    # The number keeps documents that share an id apart; an id that many share is spread over the tasks.
+    key = F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("key")
+    packed = pack(docs.select(key, "text"), tokenizer_definition("byte_bpe_50k.json"), END_ID, CAPACITY, key="key")
+    return packed.select("key.doc_id", *packed.columns[1:])
 
 
 STAGES = [

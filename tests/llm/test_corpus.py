@@ -201,6 +201,22 @@ def test_rendered_chats(spark):
     assert chat.format_chats(turns.limit(0)).count() == 0
 
 
+def test_pipeline_with_shared_and_missing_ids(spark, tmp_path):
+    item = prose(500, 40)
+    secret = "ab12" * 8  # made up for this test
+    texts = [(1, prose(0, 120)), (1, prose(1, 120)), (1, prose(1, 120)), (None, prose(2, 120)), (None, prose(2, 120)),
+             (None, prose(3, 60) + item), (None, prose(4) + ["token", "=", secret]), (2, prose(0, 120))]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", len(" ".join(t))) for i, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    kept = sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    assert kept == sorted([(1, " ".join(prose(0, 120))), (1, " ".join(prose(1, 120))), (0, " ".join(prose(2, 120))), (0, " ".join(prose(4)) + " <secret>")])
+    packed = corpus_pipeline.packed_sequences(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id or 0 for r in packed.where("piece = 0").collect()) == [0, 0, 1, 1]
+
+
 def test_pipeline_stages(spark, tmp_path):
     item = prose(500, 40)
     secret = "ab12" * 8  # made up for this test

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -73,6 +74,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def number_rows(df: DataFrame) -> DataFrame:
+    """Every row as ``document``, with a number of its own as ``row``.
+
+    The table is materialised, so that a row has the same number in every later use.
+    """
+    return materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+
+
 def release(spark: SparkSession) -> int:
     """Free what :func:`materialize` and :func:`scratch_path` made for this application.
 
