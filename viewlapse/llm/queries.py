@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlapse.llm import chat, decontamination, language, near_duplicates, packing, quality, records, secrets, suffix_tree, tokens, toxicity
+from viewlapse.llm import chat, decontamination, language, near_duplicates, packing, quality, records, secrets, suffix_tree, tensored, tokens, toxicity
 from viewlapse.session import materialize, scratch_path
 
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
@@ -71,6 +71,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
 
 
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of texts alike in their word pairs that every document belongs to, and which document of each stays."""
+    return tensored.duplicate_components(_table(spark, data_dir, "documents"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document; a document counts as repository and its source as owner."""
     documents = _table(spark, data_dir, "documents")
