@@ -38,9 +38,10 @@ def in_order(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
-@pytest.mark.parametrize("block_rows", [tensored.BLOCK_ROWS, 4])
-def test_components_match_all_pairs(spark, monkeypatch, block_rows):
+@pytest.mark.parametrize("block_rows,family_rows", [(tensored.BLOCK_ROWS, tensored.FAMILY_ROWS), (4, 6)])
+def test_components_match_all_pairs(spark, monkeypatch, block_rows, family_rows):
     monkeypatch.setattr(tensored, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(tensored, "FAMILY_ROWS", family_rows)
     texts = ODD + ["One", "É é", "é é", " ".join(prose(1)).upper()] + [" ".join(prose(1))] * 6
     texts += [altered(prose(1), s, s % 7) for s in range(40)] + [altered(prose(s % 4, 25), s, s % 3) for s in range(40)]
     found = tensored.duplicate_components(table(spark, texts))

@@ -6,7 +6,7 @@ collection with one of the second, so ``parts`` keys on either side give
 ``parts**2`` tables for the hashing work of ``2 * parts`` of them. Sets that
 share a table key are candidates. Full sets decide: first every candidate
 is held against the smallest member of its bucket, which settles groups of alike
-texts at once; then whatever is still apart inside a bucket is compared in blocks.
+texts at once; then whatever still lies apart is compared in blocks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ WORDS = 2
 PERCENT = 80
 RECALL = 0.999
 ROWS = 4  # MinHash values in a key
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 1 << 19
+FAMILY_ROWS = 1 << 16
 _SPAN = 4096
 
 
@@ -209,21 +211,28 @@ def _against_smallest(tables: DataFrame) -> DataFrame:
     return leaders.unionByName(members).withColumn("group", F.col("node"))
 
 
-def _still_apart(tables: DataFrame, groups: DataFrame) -> DataFrame:
-    """Units that compare all members of a bucket that known links don't connect yet, block by block.
+def _still_apart(tables: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Units that compare, block by block, what shares a bucket but isn't connected by known links yet.
 
-    Buckets with the same members count once.
+    Copies of one text with many small changes share bucket after bucket, each with other members. So
+    buckets that overlap are joined to a family, and its members meet once. A family of
+    more than ``FAMILY_ROWS`` members is compared bucket by bucket instead.
     """
     grouped = tables.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
-    same = F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members")
-    buckets = (grouped.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.count("*").alias("n"), same)
-               .where("a < b").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
-               .select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), "blocks").alias("own")
-    dealt = grouped.join(buckets, "bucket").select("bucket", "node", "group", "blocks", own)
+    least = F.min("node").alias("least")
+    apart = grouped.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b"), least).where("a < b").select("bucket", "least")
+    rest = materialize(grouped.join(apart, "bucket"))
+    families = components(rest.select(F.col("node").alias("u"), F.col("least").alias("v")).distinct()).withColumnRenamed("root", "family")
+    whole = families.groupBy("family").agg(F.count("*").alias("n")).where(F.col("n") <= FAMILY_ROWS).select("family", F.lit(True).alias("whole"))
+    place = F.when(F.col("whole"), F.struct(F.lit(True).alias("whole"), F.col("family").alias("id"))).otherwise(
+        F.struct(F.lit(False).alias("whole"), F.col("bucket").alias("id")))
+    members = materialize(rest.join(families.join(whole, "family", "left"), "node").select(place.alias("place"), "node", "group").distinct()
+                          .join(sets.select("node", "size"), "node"))
+    blocks = members.groupBy("place").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    dealt = members.join(blocks, "place").select("place", "node", "group", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("own"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     low, high = F.least("own", "other"), F.greatest("own", "other")
-    return dealt.select("*", others).select(F.struct("bucket", low.alias("a"), high.alias("b")).alias("unit"), "node", "group",
+    return dealt.select("*", others).select(F.struct("place", low.alias("a"), high.alias("b")).alias("unit"), "node", "group",
                                             (F.col("own") == low).alias("left"), (F.col("own") == high).alias("right"))
 
 
@@ -249,13 +258,14 @@ def duplicate_components(documents: DataFrame, key: str = "doc_id", text: str =
             for part in row_slices(batch, "text"):
                 grams, cuts = shingle_sets(part.column("text"), words)
                 packed = pa.array([grams[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(set_numbers(grams, cuts)), packed], names=["node", "grams"])
+                yield pa.RecordBatch.from_arrays([pa.array(set_numbers(grams, cuts)), pa.array(np.diff(cuts), pa.int64()), packed],
+                                                 names=["node", "size", "grams"])
 
     wanted = nodes.join(tables.select("node").distinct(), "node", "left_semi").select("sample.text_hash", F.col("sample.key").alias("k"))
     samples = texts.join(broadcast_if_small(materialize(wanted)).alias("w"), (texts["text_hash"] == F.col("w.text_hash")) & texts["key"].eqNullSafe(F.col("k")))
-    grams = materialize(samples.select("text").mapInArrow(sets, "node long, grams binary").dropDuplicates(["node"]))
+    grams = materialize(samples.select("text").mapInArrow(sets, "node long, size long, grams binary").dropDuplicates(["node"]))
     links = materialize(_compare(_against_smallest(tables), grams, percent))
-    rest = _compare(_still_apart(tables, components(links)), grams, percent)
+    rest = _compare(_still_apart(tables, components(links), grams), grams, percent)
     groups = components(links.unionByName(materialize(rest)))
 
     placed = nodes.select("node", "copies", "first_key").join(groups, "node", "left")
