@@ -124,6 +124,17 @@ def test_records_round_trip(spark):
         records.parse(bytes(broken), index.offset)
 
 
+def best_fit_by_hand(lengths, capacity):
+    """How many sequences best-fit decreasing needs, one piece after the other."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [gap for gap in gaps if gap >= length]
+        if fitting:
+            gaps.remove(min(fitting))
+        gaps.append((min(fitting) if fitting else capacity) - length)
+    return len(gaps)
+
+
 def test_packing_keeps_every_token(spark):
     texts = ODD + [" ".join(prose(s, 3 + 9 * s)) for s in range(30)]
     packed = packing.pack(table(spark, texts), tokenizer_definition("byte_bpe_50k.json"), 2, 64).collect()
@@ -138,6 +149,7 @@ def test_packing_keeps_every_token(spark):
         assert r.offset == used[r.sequence_id]
         used[r.sequence_id] += r.length
     assert max(used.values()) <= 64 and len(used) <= math.ceil(sum(map(len, want)) / 64) * 1.1 + 1
+    assert len(used) == best_fit_by_hand([r.length for r in packed], 64)
     assert packing.pack(table(spark, []), tokenizer_definition("byte_bpe_50k.json"), 2, 64).count() == 0
 
 

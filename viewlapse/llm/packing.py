@@ -17,15 +17,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlapse.llm.graphs import broadcast_if_small
 from viewlapse.llm.tokens import SLICE_BYTES, encoder
 from viewlapse.llm.words import row_slices, text_buffers
 from viewlapse.session import materialize
 
-GROUP_ROWS = 100_000
-
 
 def cut_points(count: int, capacity: int) -> list[int]:
     """Where the pieces of ``count`` tokens begin; only the first may be shorter than ``capacity``."""
@@ -35,7 +35,9 @@ def cut_points(count: int, capacity: int) -> list[int]:
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per piece: key, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit).
+    """One row per piece: key, ``piece``, ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit), ``part`` and ``rank``.
+
+    ``part`` is the number of the task that made the piece and ``rank`` counts the task's earlier pieces of that length.
 
     ``tokenizer`` is the JSON text of a ``tokenizers`` definition. A null text
     counts as empty; every document gets ``end_id`` at its end, so each has at
@@ -45,11 +47,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
+        task, made = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             for part in row_slices(batch, "t", SLICE_BYTES):
                 ids, rows = own.encode(*text_buffers(part.column("t")))
                 ids = ids.astype("<u4")
-                keys, numbers, starts, lengths, blobs = [], [], [], [], []
+                keys, numbers, starts, lengths, blobs, ranks = [], [], [], [], [], []
                 for row, (begin, end) in enumerate(zip(rows[:-1], rows[1:])):
                     body = ids[begin:end].tobytes() + end_id.to_bytes(4, "little")
                     count = int(end - begin) + 1
@@ -60,13 +63,16 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
                         starts.append(start)
                         lengths.append(stop - start)
                         blobs.append(body[4 * start:4 * stop])
+                        ranks.append(made[stop - start])
+                        made[stop - start] += 1
                 yield pa.RecordBatch.from_arrays(
                     [part.column("k").take(pa.array(keys, pa.int64())), pa.array(numbers, pa.int32()),
-                     pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(blobs, pa.binary())],
-                    names=[key, "piece", "start", "length", "ids"])
+                     pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(blobs, pa.binary()),
+                     pa.array([task] * len(keys), pa.int32()), pa.array(ranks, pa.int64())],
+                    names=[key, "piece", "start", "length", "ids", "part", "rank"])
 
     rows = documents.select(F.col(key).alias("k"), F.col(text).alias("t"))
-    return rows.mapInArrow(cut, f"`{key}` {kind}, piece int, start long, length long, ids binary")
+    return rows.mapInArrow(cut, f"`{key}` {kind}, piece int, start long, length long, ids binary, part int, rank long")
 
 
 def plan_rounds(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -103,27 +109,17 @@ def plan_rounds(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(rounds, np.int64).reshape(-1, 5)
 
 
-def assign_sequences(pieces: DataFrame, capacity: int, length: str = "length", order: tuple[str, ...] = ("doc_id", "piece"),
-                     group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` (from 0, without gaps) to every piece.
+def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` (from 0, without gaps) to the pieces that :func:`token_pieces` made.
 
-    Lengths must lie in 1..capacity. ``order`` names columns that tell pieces of
-    one length apart; ranks are taken in groups of about ``group_rows`` pieces, so a
-    length that most pieces share is spread over many tasks.
-    Only the number of pieces of each length reaches the driver.
+    A piece's rank among all of its length is its rank in its task plus what earlier tasks made,
+    so only counts are shuffled, never pieces. Only the number of pieces of each length reaches the driver.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    counts = {row["n"]: row["c"] for row in pieces.groupBy(F.col(length).alias("n")).agg(F.count("*").alias("c")).collect()}
-    if counts and not 1 <= min(counts) <= max(counts) <= capacity:
-        raise ValueError(f"piece lengths must lie in 1..{capacity}")
+    sizes = materialize(pieces.groupBy("length", "part").agg(F.count("*").alias("n")))
+    counts = {row["length"]: row["n"] for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     rounds = plan_rounds(counts, capacity)
-    groups = max(1, -(-sum(counts.values()) // group_rows))
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(groups)))
-    sizes = grouped.groupBy(length, "_group").agg(F.count("*").alias("_n"))
-    before = sizes.withColumn("_before", F.sum("_n").over(
-        Window.partitionBy(length).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1))).drop("_n")
-    own = Window.partitionBy(length, "_group").orderBy(*order)
-    ranked = grouped.withColumn("_own", F.row_number().over(own) - 1).join(before, [length, "_group"])
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = materialize(sizes.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
 
     @F.pandas_udf("struct<sequence_id long, offset long>")
     def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
@@ -133,17 +129,19 @@ def assign_sequences(pieces: DataFrame, capacity: int, length: str = "length", o
         row = rounds[by_key[np.searchsorted(keys[by_key], wanted, side="right") - 1]]
         return pd.DataFrame({"sequence_id": row[:, 3] + ranks.to_numpy(np.int64) - row[:, 1], "offset": row[:, 4]})
 
-    placed = ranked.withColumn("_place", place(F.col(length).cast("long"), F.col("_own") + F.coalesce("_before", F.lit(0))))
-    return placed.select(*[F.col(f"`{c}`") for c in pieces.columns], "_place.sequence_id", "_place.offset")
+    placed = (pieces.join(broadcast_if_small(before), ["length", "part"])
+              .withColumn("place", place("length", F.col("rank") + F.col("before"))))
+    made = ("part", "rank")
+    return placed.select(*[F.col(f"`{c}`") for c in pieces.columns if c not in made], "place.sequence_id", "place.offset")
 
 
 def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenise and pack documents: one row per piece with its ``ids``, ``sequence_id`` and ``offset``.
 
-    An empty table gives an empty result. :func:`sequences` joins the pieces of each sequence.
+    Rows that share a key, or have none, are packed apart. An empty table gives an empty result. :func:`sequences` joins the pieces of each sequence.
     """
     pieces = materialize(token_pieces(documents, tokenizer, end_id, capacity, key, text))
-    return assign_sequences(pieces, capacity, order=(key, "piece"))
+    return assign_sequences(pieces, capacity)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
