@@ -248,3 +248,13 @@ def test_pipeline_stages(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == kept[-1]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_items_of_every_length_are_found(spark):
+    lengths = [60, 130, 300, 600, 1000, 2000]
+    items = [" ".join(prose(100 + n, n)) for n in lengths]
+    texts = [" ".join([*prose(s, 150 + 7 * s), item, *prose(50 + s, 90)]) for s, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, texts + [" ".join(prose(9, 3000))]), benchmark)
+    assert sorted((row["doc_id"], row["item_id"]) for row in found.where("overlap = 1").collect()) == [(i, i) for i in range(len(lengths))]
+    assert found.where("doc_id <> item_id").count() == 0

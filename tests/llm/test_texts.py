@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewlapse.llm import language, quality, secrets, toxicity
+from viewlapse.llm.queries import secret_spans
 from viewlapse.llm.words import hash_of, split_words, text_buffers
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -147,3 +149,49 @@ def test_hashes_spread():
     values = np.array([hash_of(str(i)) for i in range(2000)], np.uint64)
     assert len(set(values.tolist())) == 2000
     assert 800 < int((values >> np.uint64(63)).sum()) < 1200
+
+
+def test_blocks_of_languages_change_nothing():
+    rng = np.random.default_rng(1)
+    texts = ["".join(rng.choice(list("abcdefgh "), 400, p=rng.dirichlet(np.ones(9)))) for _ in range(40)]
+    profiles = {f"l{i:02}": language.top_grams(text) for i, text in enumerate(texts)}
+    whole, parted = language.Matcher(profiles), language.Matcher(profiles, block_languages=7)
+    assert [parted.best(text[:200]) for text in texts] == [whole.best(text[:200]) for text in texts]
+    assert [parted.best(text)[0] for text in texts] == list(profiles)
+
+
+BASE = {  # the same kinds as Python patterns
+    "assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 1, 6),
+    "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
+    "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
+}
+
+
+def spans_by_hand(text):
+    found = [(m.start(), place, f"{kind}:{m.start()}:{m.end()}") for place, (kind, (pattern, group, least)) in enumerate(BASE.items())
+             for m in pattern.finditer(text or "") if len(m[group]) >= least]
+    return [(name.split(":")[0], name) for _, _, name in sorted(found)]
+
+
+def test_secret_spans_of_all_documents(spark, sf_dir):
+    texts = {row["doc_id"]: row["text"] for row in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
+    found = secret_spans(spark, sf_dir).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        spans = spans_by_hand(texts[row["doc_id"]])
+        assert row["base_sha256"] == hashlib.sha256(",".join(name for _, name in spans).encode()).hexdigest()
+        assert [row["n_assign"], row["n_access"], row["n_hex"]] == [sum(kind == own for kind, _ in spans) for own in BASE]
+
+
+def test_very_many_secrets_in_one_text(spark):
+    rng = np.random.default_rng(0)
+    text = " é ".join(rng.bytes(16).hex() for _ in range(20_000))  # made-up values
+    row = secrets.find_candidates(spark.createDataFrame([(text,)], "text string")).head()
+    assert [f"hex:{s.start}:{s.end}" for s in row["candidates"]] == [name for _, name in spans_by_hand(text)]
+
+
+def test_copies_of_a_text_are_one_owner(spark):
+    text = f"token = {LIVE}"
+    rows = [(i, text, f"s{i}") for i in range(6)] + [(9, f"{text} again", "s9")]
+    found = secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == 7 and all(s["live"] for row in found for s in row["secrets"])

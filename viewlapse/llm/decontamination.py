@@ -37,7 +37,8 @@ _CACHED_ROWS = 512
 class Settings:
     """``dimensions`` of the latent space; ``least_cosine`` for candidates; the share of an item's words that
     a text must follow in order to be a copy (``copied``) or a paraphrase (``paraphrased``); ``answer_words``:
-    how many of an item's last words count as its answer when it has none of its own; ``block_items`` at a time."""
+    how many of an item's last words count as its answer when it has none of its own; at a time at most about
+    ``block_items`` items of together ``block_chars`` characters."""
 
     dimensions: int = 128
     least_cosine: float = 0.5
@@ -45,6 +46,7 @@ class Settings:
     paraphrased: float = 0.55
     answer_words: int = 8
     block_items: int = 10_000
+    block_chars: int = 4_000_000
 
 
 def word_places(item: np.ndarray) -> dict[int, int]:
@@ -71,6 +73,11 @@ def common_subsequence(item: np.ndarray, text: np.ndarray, places: dict[int, int
     return len(item) - state.bit_count()
 
 
+def part_starts(length: int, size: int) -> list[int]:
+    """Where parts of ``size`` begin that cover ``length`` words; the last one ends with them."""
+    return [0] if length <= size else [*range(0, length - size, size), length - size]
+
+
 def _word_hashes(texts: list[str]) -> list[np.ndarray]:
     rows, hashes, _, _ = split_words(*text_buffers(pa.array(texts, pa.string())), lower=True, plain=True)
     return np.split(hashes, np.searchsorted(rows, np.arange(1, len(texts))))
@@ -244,7 +251,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     rows = documents.select(F.col(key).alias("k"), F.col(text).alias("t"))
     items = benchmark.select(F.col(item).alias("i"), F.col(item_text).alias("t"), (F.col(answer) if answer else F.lit(None).cast("string")).alias("a"))
     items = items.where("t is not null")
-    blocks = max(1, -(-items.count() // settings.block_items))
+    size = items.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.length("t")), F.lit(0)).alias("chars")).head()
+    blocks = max(1, -(-size["n"] // settings.block_items), -(-size["chars"] // settings.block_chars))
     types = f"`{key}` {documents.schema[key].dataType.simpleString()}, `{item}` {benchmark.schema[item].dataType.simpleString()}"
     found = [_search(rows, items.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).collect(), types, settings) for block in range(blocks)]
     leaks = reduce(DataFrame.unionByName, found)
@@ -267,9 +275,12 @@ def _search(rows: DataFrame, items: list, types: str, settings: Settings) -> Dat
     sequences = [np.searchsorted(vocabulary, words[n]) + 1 for n in used]
     replies = [np.searchsorted(vocabulary, answers[n]) + 1 if len(answers[n]) else own[-settings.answer_words:]
                for n, own in zip(used, sequences)]
-    vectors = np.array([places[own - 1].sum(axis=0) for own in sequences])
+    # A window can't match an item much longer than itself, so long items are sought part by part.
+    longest = SPANS[-1] * STEP
+    parts = [(number, start) for number, own in enumerate(sequences) for start in part_starts(len(own), longest)]
+    vectors = np.array([places[sequences[number][start:start + longest] - 1].sum(axis=0) for number, start in parts])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
-    lengths = np.array([len(own) for own in sequences])
+    lengths = np.array([min(len(sequences[number]), longest) for number, _ in parts])
     spans = np.array(SPANS)[np.argmin(np.abs(np.log(lengths[:, None] / (np.array(SPANS) * STEP))), axis=1)]
     names_text = types.split(", ")
     key, item = (part.split("`")[1] for part in names_text[:2])
@@ -277,9 +288,10 @@ def _search(rows: DataFrame, items: list, types: str, settings: Settings) -> Dat
 
     item_places: dict[int, dict[int, int]] = {}
 
-    def judge(own: np.ndarray, number: int, start: int) -> tuple[float, bool] | None:
-        size = len(sequences[number])
-        region = own[max(0, start - size // 2):start + max(size, int(spans[number]) * STEP) + size // 2]
+    def judge(own: np.ndarray, part: int, place: int) -> tuple[float, bool] | None:
+        number, before = parts[part]
+        start, size = place - before, len(sequences[number])
+        region = own[max(0, start - size // 2):max(0, start + max(size, int(spans[part]) * STEP) + size // 2)]
         if number not in item_places:
             item_places[number] = word_places(sequences[number])
         overlap = common_subsequence(sequences[number], region, item_places[number]) / size
@@ -311,10 +323,10 @@ def _search(rows: DataFrame, items: list, types: str, settings: Settings) -> Dat
                     near = window[low:low + _CACHED_ROWS] @ ends
                     for hit in np.flatnonzero(near >= least[low:low + _CACHED_ROWS]).tolist():
                         at, column = divmod(hit, len(group))
-                        place, number = low + at, int(group[column])
-                        pair = (int(owner[place]), number)
+                        place, part = low + at, int(group[column])
+                        pair = (int(owner[place]), parts[part][0])
                         verdict = None if pair in best and best[pair][0] == 1.0 else judge(
-                            texts[pair[0]], number, (place - int(steps.first[pair[0]])) * STEP)
+                            texts[pair[0]], part, (place - int(steps.first[pair[0]])) * STEP)
                         if verdict:
                             best[pair] = max(best.get(pair, (0.0, 0.0, True)), (verdict[0], float(near[at, column] / norm[place]), verdict[1]))
             if best:

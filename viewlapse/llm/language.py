@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 300
-MAX_LANGUAGES = 1000
+BLOCK_LANGUAGES = 64
 BLOCK_CHARS = 1 << 18
 _COMPACT_AT = 1 << 19
 
@@ -79,13 +79,12 @@ def top_grams(text: str, length: int = PROFILE_LENGTH) -> np.ndarray:
 
 
 def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lang",
-                   length: int = PROFILE_LENGTH, max_languages: int = MAX_LANGUAGES) -> dict[str, np.ndarray]:
+                   length: int = PROFILE_LENGTH) -> dict[str, np.ndarray]:
     """The profile of every language over all labelled texts.
 
     Rows without a text or language teach nothing. N-grams are counted inside
     the tasks, so the shuffle carries one row per task, language and n-gram.
-    Only profiles reach the driver: at most ``max_languages`` (those with the
-    most letters) times ``length`` n-grams.
+    Only profiles reach the driver: ``length`` n-grams for each language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {}
@@ -123,37 +122,42 @@ def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lan
               .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
     ranked = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= length)
-    weights = ranked.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("place", "gram"))).alias("grams"),
-                                             F.sum("n").alias("n"))
-    top = weights.orderBy(F.desc("n"), "language").limit(max_languages).collect()
+    profiles = ranked.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("place", "gram"))).alias("grams"))
     return {row["language"]: np.array([g["gram"] for g in row["grams"]], np.int64)
-            for row in sorted(top, key=lambda row: row["language"])}
+            for row in sorted(profiles.collect(), key=lambda row: row["language"])}
 
 
 class Matcher:
-    """Compares texts to a set of profiles."""
+    """Compares texts to a set of profiles, a block of languages at a time."""
 
-    def __init__(self, profiles: dict[str, np.ndarray], length: int = PROFILE_LENGTH):
-        self.names = list(profiles)
+    def __init__(self, profiles: dict[str, np.ndarray], length: int = PROFILE_LENGTH, block_languages: int = BLOCK_LANGUAGES):
         self.length = length
-        self.grams = np.unique(np.concatenate([np.zeros(0, np.int64), *profiles.values()]))
-        self.places = np.full((len(self.grams) + 1, len(self.names)), -1, np.int32)
-        for column, grams in enumerate(profiles.values()):
-            self.places[np.searchsorted(self.grams, grams), column] = np.arange(len(grams))
+        self.blocks = []
+        names = list(profiles)
+        for start in range(0, len(names), block_languages):
+            own = names[start:start + block_languages]
+            grams = np.unique(np.concatenate([np.zeros(0, np.int64), *(profiles[name] for name in own)]))
+            places = np.full((len(grams) + 1, len(own)), -1, np.int32)
+            for column, name in enumerate(own):
+                places[np.searchsorted(grams, profiles[name]), column] = np.arange(len(profiles[name]))
+            self.blocks.append((own, grams, places))
 
     def best(self, text: str | None) -> tuple[str, float]:
         """The nearest language and how near it is: 1 for the profile itself, 0 for nothing shared."""
         top = top_grams(text, self.length) if text else np.zeros(0, np.int64)
-        if not len(top) or not self.names:
+        if not len(top) or not self.blocks:
             return UNDETERMINED, 0.0
-        at = np.searchsorted(self.grams, top)
-        at[at == len(self.grams)] = -1
-        at[(at >= 0) & (self.grams[at] != top)] = -1
-        places = self.places[at]
-        apart = np.where(places < 0, self.length, np.abs(places - np.arange(len(top))[:, None]))
-        distances = apart.sum(axis=0)
-        nearest = int(np.argmin(distances))
-        return self.names[nearest], 1.0 - float(distances[nearest]) / (self.length * len(top))
+        name, least = UNDETERMINED, np.inf
+        for names, grams, places in self.blocks:
+            at = np.searchsorted(grams, top)
+            at[at == len(grams)] = -1
+            at[(at >= 0) & (grams[at] != top)] = -1
+            found = places[at]
+            distances = np.where(found < 0, self.length, np.abs(found - np.arange(len(top))[:, None])).sum(axis=0)
+            nearest = int(np.argmin(distances))
+            if distances[nearest] < least:
+                name, least = names[nearest], distances[nearest]
+        return name, 1.0 - float(least) / (self.length * len(top))
 
 
 def identify_language(documents: DataFrame, profiles: dict[str, np.ndarray], text: str = "text",

@@ -42,25 +42,49 @@ IF_LIVE = (
     Kind("private", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{40,}"),
 )
 EXAMPLE_OWNERS = 3
+_RUN = 256
+_SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
 def _spans(text: Column, kind: Kind, number: int) -> Column:
     """All leftmost non-overlapping matches as (start, kind number, end, value); code points, end exclusive."""
     pattern = F.lit(kind.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    values = F.regexp_extract_all(text, pattern, F.lit(kind.value_group))
-    between = F.split(text, kind.pattern, -1)
-    empty = F.array().cast("array<struct<start:bigint,kind:int,end:bigint,value:string>>")
-
-    def step(made: Column, i: Column) -> Column:
-        start = made["at"] + F.length(F.get(between, i))
-        end = start + F.length(F.get(matches, i))
-        found = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.get(values, i).alias("value"))
-        return F.struct(end.alias("at"), F.concat(made["found"], F.array(found)).alias("found"))
-
-    first = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("found"))
-    located = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), first, step)["found"]
-    return F.when(F.regexp_like(text, pattern), F.filter(located, lambda s: F.length(s["value"]) >= kind.least)).otherwise(empty)
+    parts = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("matches"),
+                     F.regexp_extract_all(text, pattern, F.lit(kind.value_group)).alias("values"),
+                     F.split(text, kind.pattern, -1).alias("between"))
+
+    def span(found: Column, i: Column, start: Column) -> Column:
+        end = start + F.length(F.get(found["matches"], i))
+        return F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.get(found["values"], i).alias("value"))
+
+    def width(found: Column, i: Column) -> Column:
+        """Characters from the end of the match before to the end of this one."""
+        return (F.length(F.get(found["between"], i)) + F.length(F.get(found["matches"], i))).cast("long")
+
+    def run(found: Column, first: Column) -> Column:
+        """Indexes of one run of matches."""
+        return F.sequence(first, F.least(first + _RUN, F.size(found["matches"])) - 1)
+
+    def run_starts(found: Column) -> Column:
+        """First index and first character of every run."""
+        firsts = F.sequence(F.lit(0), F.size(found["matches"]) - 1, F.lit(_RUN))
+        none = F.array().cast("array<struct<first:int,at:bigint>>")
+        begin = F.struct(F.lit(0).cast("long").alias("at"), none.alias("runs"))
+        return F.aggregate(firsts, begin, lambda made, first: F.struct(
+            F.aggregate(run(found, first), made["at"], lambda at, i: at + width(found, i)).alias("at"),
+            F.concat(made["runs"], F.array(F.struct(first.alias("first"), made["at"].alias("at")))).alias("runs")))["runs"]
+
+    def run_spans(found: Column, begin: Column) -> Column:
+        """The spans of one run."""
+        none = F.array().cast(_SPANS)
+        return F.aggregate(run(found, begin["first"]), F.struct(begin["at"].alias("at"), none.alias("spans")), lambda made, i: F.struct(
+            (made["at"] + width(found, i)).alias("at"),
+            F.concat(made["spans"], F.array(span(found, i, made["at"] + F.length(F.get(found["between"], i))))).alias("spans")))["spans"]
+
+    # The text is searched once: an expression inside a loop that named the arrays anew would search it for every match.
+    # Lists grow by copying, so matches are taken in runs; else a text with very many would take quadratic time.
+    located = F.flatten(F.flatten(F.transform(F.array(parts), lambda found: F.transform(run_starts(found), lambda begin: run_spans(found, begin)))))
+    return F.when(F.regexp_like(text, pattern), F.filter(located, lambda s: F.length(s["value"]) >= kind.least)).otherwise(F.array().cast(_SPANS))
 
 
 def find_candidates(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -70,17 +94,17 @@ def find_candidates(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.drop("candidates").withColumn("candidates", F.array_sort(found))
 
 
-def ownership(spans: DataFrame, repository: str, owner: str) -> DataFrame:
-    """How many distinct repositories and owners hold each value hash.
+def ownership(spans: DataFrame, repository: str, owner: str, text_hash: str) -> DataFrame:
+    """How many distinct repositories and owners hold each value hash in texts of their own.
 
-    Pairs are made distinct before they are counted, so a value that a large
-    part of the corpus repeats reaches the count as one row per pair and task.
-    A null owner or repository counts as one more name.
+    Copies of one text say nothing about who uses a value, so all copies together count for one owner and repository. Rows are made
+    distinct before they are counted, so a value that a large part of the corpus repeats reaches
+    the count as one row per text and task. A null owner or repository counts as one more name.
     """
-    named = spans.select("hash", F.coalesce(F.col(repository).cast("string"), F.lit("\0")).alias("r"),
-                         F.coalesce(F.col(owner).cast("string"), F.lit("\0")).alias("o"))
-    repositories = named.select("hash", "r").distinct().groupBy("hash").agg(F.count("*").alias("repositories"))
-    owners = named.select("hash", "o").distinct().groupBy("hash").agg(F.count("*").alias("owners"))
+    named = F.struct(F.coalesce(F.col(owner).cast("string"), F.lit("\0")).alias("o"), F.coalesce(F.col(repository).cast("string"), F.lit("\0")).alias("r"))
+    texts = spans.groupBy("hash", text_hash).agg(F.min(named).alias("own")).select("hash", "own.o", "own.r")
+    repositories = texts.select("hash", "r").distinct().groupBy("hash").agg(F.count("*").alias("repositories"))
+    owners = texts.select("hash", "o").distinct().groupBy("hash").agg(F.count("*").alias("owners"))
     return repositories.join(owners, "hash")
 
 
@@ -89,17 +113,17 @@ def scan_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text",
     """One row per distinct key that holds a secret, with its ``secrets``.
 
     Each is (start, kind, end, live); ``kind`` is the number of the kind in
-    ``(*ALWAYS, *IF_LIVE)`` and ``live`` tells that fewer than ``example_owners``
-    owners hold the value. The candidates are kept before they are counted,
+    ``(*ALWAYS, *IF_LIVE)``. ``live`` is false for a copied example: a value that at least ``example_owners``
+    owners hold, in as many repositories, each in a text of its own. The candidates are kept before they are counted,
     so every text is scanned once. Rows that repeat a key share one list.
     """
-    columns = {"_key": F.col(key), "_repository": F.col(repository), "_owner": F.col(owner), "_text": F.col(text)}
+    columns = {"_key": F.col(key), "_repository": F.col(repository), "_owner": F.col(owner), "_text": F.col(text), "_text_hash": F.xxhash64(text)}
     found = find_candidates(documents.select(*[c.alias(n) for n, c in columns.items()]), "_text").drop("_text")
     held = materialize(found.where(F.size("candidates") > 0))
-    spans = held.select("_key", "_repository", "_owner", F.explode("candidates").alias("s")).withColumn(
+    spans = held.select("_key", "_repository", "_owner", "_text_hash", F.explode("candidates").alias("s")).withColumn(
         "hash", F.sha2("s.value", 256))
-    counted = ownership(spans, "_repository", "_owner")
-    judged = spans.join(counted, "hash").withColumn("live", F.col("owners") < example_owners)
+    counted = ownership(spans, "_repository", "_owner", "_text_hash")
+    judged = spans.join(counted, "hash").withColumn("live", F.least("owners", "repositories") < example_owners)
     reported = judged.where((F.col("s.kind") < len(ALWAYS)) | F.col("live"))
     return reported.groupBy(F.col("_key").alias(key)).agg(F.array_sort(F.collect_set(
         F.struct(F.col("s.start").alias("start"), F.col("s.kind").alias("kind"), F.col("s.end").alias("end"), "live"))).alias("secrets"))
