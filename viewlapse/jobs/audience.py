@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from viewlapse import settings
 from viewlapse.functions import nan_to_null
 from viewlapse.jobs import common
+from viewlapse.operators.activity import daily_activity, period_behaviour, with_age
 from viewlapse.operators.audience import country_of_viewing, main_country, monthly_retention, rank_score
 from viewlapse.operators.cleaning import latest_per_key, session_rates
 from viewlapse.operators.cohorts import churn_by_group
-from viewlapse.operators.periods import period_behaviour, with_age
 from viewlapse.operators.ranking import exact_median, exact_percentiles
 from viewlapse.session import materialize
 from viewlapse.sources import read_country_names
@@ -46,7 +46,7 @@ def viewer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned profile features of every labelled viewer, to use in a churn model beside viewing
     behaviour: missing ages become the median age of all profile records, missing gender Unknown."""
-    users = period_behaviour(with_age(common.recent_span(spark, data_dir, H + WINDOW)), 1, 1)
+    users = period_behaviour(common.recent_activity(spark, data_dir), 1, 1)
     profiles = _profiles(spark, data_dir, "age", "gender", "subscription_plan", "monthly_spend",
                          "household_size", "subscription_start_date")
     median = exact_median(common.subscribers(spark, data_dir), "age").agg(F.max("value").alias("_median"))
@@ -61,7 +61,7 @@ def heavy_user_churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame
     """Churn of the fifth of viewers with the most minutes, by the country they mostly watch
     from; different spellings of one country count as one."""
     aged = with_age(common.recent_span(spark, data_dir, H + WINDOW))
-    users = materialize(period_behaviour(aged, 1, 1).select(
+    users = materialize(period_behaviour(daily_activity(aged), 1, 1).select(
         "user_id", "churn", F.coalesce("watch_minutes_30d", F.lit(0.0)).alias("minutes")))
     bar = exact_percentiles(users, "minutes", [settings.HEAVY_QUANTILE]).select(F.col("value").alias("_bar"))
     heavy = users.crossJoin(F.broadcast(bar)).where(F.round("minutes", 6) >= F.round("_bar", 6))

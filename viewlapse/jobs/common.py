@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlapse import settings
+from viewlapse.operators.activity import daily_activity, with_age
 from viewlapse.operators.windows import attach_bounds, observation_bounds, observation_span
-from viewlapse.plans.sessions import clean_log, current_titles, enrich_sessions, recent_clean_sessions
+from viewlapse.plans.sessions import clean_log, current_titles, enrich_sessions, latest_session_time, recent_clean_sessions
 from viewlapse.session import materialize
 from viewlapse.sources import read_movies, read_subscribers, read_watch_history
 
@@ -61,6 +62,18 @@ def recent_span(spark: SparkSession, data_dir: str, span_days: int) -> DataFrame
     return materialize(recent_clean_sessions(log(spark, data_dir), span_days))
 
 
+def recent_activity(spark: SparkSession, data_dir: str, horizons=(settings.HORIZON_DAYS,),
+                    with_titles: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """Daily partial sums per user over the recent span, materialised once: the input of all
+    trailing features and labels. Rates and genres need ``with_titles``."""
+    rows = log(spark, data_dir)
+    last = latest_session_time(rows)
+    sessions = recent_clean_sessions(rows, _span_days(horizons), last=last)
+    if with_titles:
+        sessions = enrich_sessions(sessions, current_titles(movies(spark, data_dir)))
+    return materialize(daily_activity(with_age(sessions, last_date=last), by))
+
+
 def received_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog-joined log rows with user and time present, repeated sessions kept."""
     raw = log(spark, data_dir).dropna(subset=["user_id", "watch_date"])

@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewlapse import settings
 from viewlapse.jobs import common
+from viewlapse.operators.activity import CATEGORIES
 from viewlapse.plans.datasets import (
-    churn_dataset as full_table,
+    activity_dataset as full_table,
     compact_dataset as compact_table,
     preference_features as enrich,
 )
 
 
 def churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full table for horizons 14 and 30, stacked; a share column that
-    exists for one horizon only is NULL for the other."""
-    sessions = common.recent_joined_sessions(spark, data_dir, settings.HORIZONS)
-    tables = [full_table(sessions, h) for h in settings.HORIZONS]
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t, allowMissingColumns=True)
-    return out
+    """The full table for horizons 14 and 30 in one plan; a share column whose
+    category is frequent at one horizon only is NULL for the other."""
+    activity = common.recent_activity(spark, data_dir, settings.HORIZONS, with_titles=True, by=CATEGORIES)
+    return full_table(activity, settings.HORIZONS)
 
 
 def compact_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewlapse import settings
 from viewlapse.jobs import common
+from viewlapse.operators.activity import CATEGORIES, trailing_behaviour
 from viewlapse.operators.features import (
     category_counts,
     category_entropy,
@@ -21,58 +22,58 @@ from viewlapse.operators.features import (
 )
 from viewlapse.operators.ranking import exact_median
 from viewlapse.operators.windows import attach_bounds, observation_bounds
-from viewlapse.plans.datasets import KEYS, user_features as build_user_features
+from viewlapse.plans.datasets import KEYS, activity_vocabulary, user_features as build_user_features
 
 H = settings.HORIZON_DAYS
 
 
-def _behaviour(spark, data_dir, with_titles=True, **kw) -> DataFrame:
-    windowed = common.windowed_sessions(spark, data_dir, (H,), with_titles=with_titles)
-    return user_behaviour(windowed, **kw)
+def _trailing(spark, data_dir, with_titles=False, **kw) -> DataFrame:
+    return trailing_behaviour(common.recent_activity(spark, data_dir, (H,), with_titles), (H,), **kw)
 
 
 def user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last session before the cutoff and whole days from it to the cutoff."""
-    return _behaviour(spark, data_dir, False).select("user_id", "last_watch", "recency_days")
+    return _trailing(spark, data_dir).select("user_id", "last_watch", "recency_days")
 
 
 def trailing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sessions in the last 7, 14 and 30 days before the cutoff."""
-    return _behaviour(spark, data_dir, False).select("user_id", "sessions_7d", "sessions_14d", "sessions_30d")
+    return _trailing(spark, data_dir).select("user_id", "sessions_7d", "sessions_14d", "sessions_30d")
 
 
 def trailing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes watched in the last 7, 14 and 30 days; NULL without minutes."""
-    return _behaviour(spark, data_dir, False).select(
+    return _trailing(spark, data_dir).select(
         "user_id", "watch_minutes_7d", "watch_minutes_14d", "watch_minutes_30d")
 
 
 def trailing_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean watch ratio and completion rate over the last 7, 14 and 30 days."""
-    return _behaviour(spark, data_dir).select(
+    return _trailing(spark, data_dir, with_titles=True).select(
         "user_id", "avg_watch_ratio_7d", "avg_watch_ratio_14d", "avg_watch_ratio_30d",
         "avg_completion_rate_7d", "avg_completion_rate_14d", "avg_completion_rate_30d")
 
 
 def weekend_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of feature-window sessions on Saturday or Sunday."""
-    return _behaviour(spark, data_dir, False, windows=()).select("user_id", "weekend_share_30d")
+    return _trailing(spark, data_dir, windows=()).select("user_id", "weekend_share_30d")
 
 
 def weekday_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entropy in nats of the weekdays of feature-window sessions."""
-    return _behaviour(spark, data_dir, False, windows=()).select("user_id", "dow_entropy_30d")
+    return _trailing(spark, data_dir, windows=()).select("user_id", "dow_entropy_30d")
 
 
 def activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of day gaps between distinct active dates."""
-    return _behaviour(spark, data_dir, False, windows=()).select(
+    return _trailing(spark, data_dir, windows=()).select(
         "user_id", "gap_mean_days_30d", "gap_std_days_30d")
 
 
 def distinct_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct titles, genres and devices in the feature window."""
-    return _behaviour(spark, data_dir, windows=()).select(
+    windowed = common.windowed_sessions(spark, data_dir, (H,))
+    return user_behaviour(windowed, windows=()).select(
         "user_id", "unique_titles", "unique_genres", "unique_devices")
 
 
@@ -219,10 +220,14 @@ def genre_share_threshold_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 34 behaviour features per user at the 14-day horizon, missing values kept."""
-    sessions = common.recent_joined_sessions(spark, data_dir, (H,))
-    bounds = observation_bounds(sessions, [H])
-    return build_user_features(sessions, bounds).drop("horizon_days", "sessions_in_horizon", "churn")
+    activity = common.recent_activity(spark, data_dir, (H,), with_titles=True, by=CATEGORIES)
+    return build_user_features(activity, (H,)).drop("horizon_days", "cutoff", "sessions_in_horizon", "churn")
+
 
+def share_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genres and devices get a share column at each horizon, and the column's name."""
+    activity = common.recent_activity(spark, data_dir, settings.HORIZONS, with_titles=True, by=CATEGORIES)
+    return activity_vocabulary(activity, settings.HORIZONS).table(spark)
 
 
 def session_quality_mix(spark: SparkSession, data_dir: str) -> DataFrame:

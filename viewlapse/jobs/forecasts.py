@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlapse import settings
+from viewlapse.functions import whole_days_between
 from viewlapse.jobs import common
-from viewlapse.operators.periods import period_behaviour, with_age
+from viewlapse.operators.activity import daily_activity, period_behaviour, with_age
 from viewlapse.plans import forecasts as plans
 from viewlapse.session import materialize
 
@@ -21,8 +22,10 @@ def labelled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     feature window the log covers: training data from the whole log."""
     sessions = materialize(common.clean_sessions(spark, data_dir).select(
         "user_id", "watch_date", "watch_duration_minutes"))
-    last = F.floor((F.col("log_days") - WINDOW) / STEP).cast("int")
-    return period_behaviour(with_age(sessions), 1, last).drop("period")
+    span = sessions.agg(F.max("watch_date").cast("string").alias("last"),
+                        F.coalesce(whole_days_between(F.min("watch_date"), F.max("watch_date")), F.lit(0)).alias("days")).first()
+    activity = daily_activity(with_age(sessions, last_date=span["last"]))
+    return period_behaviour(activity, 1, F.lit((span["days"] - WINDOW) // STEP)).drop("period")
 
 
 def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

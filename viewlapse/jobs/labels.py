@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from viewlapse import settings
 from viewlapse.jobs import common
+from viewlapse.operators.activity import churn_labels, trailing_behaviour
 from viewlapse.operators.cleaning import latest_per_key
 from viewlapse.operators.cohorts import churn_by_group
-from viewlapse.operators.features import user_behaviour
 from viewlapse.operators.labels import (
-    churn_labels,
     enforce_label_agreement,
     label_checks as checks,
     label_summary as summary,
@@ -21,8 +20,7 @@ from viewlapse.operators.windows import observation_bounds
 
 
 def _labels(spark, data_dir, horizons=settings.HORIZONS) -> DataFrame:
-    sessions = common.clean_sessions(spark, data_dir)
-    return churn_labels(sessions, observation_bounds(sessions, horizons))
+    return churn_labels(common.recent_activity(spark, data_dir, horizons), horizons)
 
 
 def cutoff_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +51,8 @@ def churn_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate by whole days since the last session, per horizon."""
-    windowed = common.windowed_sessions(spark, data_dir, settings.HORIZONS, with_titles=False)
-    users = user_behaviour(windowed, windows=()).select("horizon_days", "recency_days", "churn")
+    activity = common.recent_activity(spark, data_dir, settings.HORIZONS)
+    users = trailing_behaviour(activity, settings.HORIZONS, windows=()).select("horizon_days", "recency_days", "churn")
     return churn_by_group(users, ["horizon_days", "recency_days"])
 
 

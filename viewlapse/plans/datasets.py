@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlapse import settings
+from viewlapse.operators.activity import CATEGORIES, at_horizons, daily_activity, trailing_behaviour, with_age
 from viewlapse.operators.features import (
     category_counts,
     category_entropy,
@@ -22,8 +23,9 @@ from viewlapse.operators.features import (
 )
 from viewlapse.operators.labels import enforce_label_agreement
 from viewlapse.operators.ranking import exact_median
-from viewlapse.operators.windows import attach_bounds, observation_bounds
-from viewlapse.plans.sessions import clean_log, current_titles, enrich_sessions
+from viewlapse.operators.vocabulary import ShareVocabulary, fit_vocabulary
+from viewlapse.operators.windows import attach_bounds, observation_bounds, observation_span
+from viewlapse.session import materialize
 
 KEYS = ["horizon_days", "user_id"]
 
@@ -56,54 +58,48 @@ def vocabulary(counts: DataFrame, k: int) -> list[str]:
     return [r["category"] for r in top_categories(counts, k).orderBy("category_rank").collect()]
 
 
-def user_features(sessions: DataFrame, bounds: DataFrame,
-                  windows: Sequence[int] = settings.TRAILING_WINDOWS,
-                  top_genres: int = settings.TOP_GENRES, top_devices: int = settings.TOP_DEVICES,
-                  window_days: int = settings.FEATURE_WINDOW_DAYS) -> DataFrame:
+def activity_vocabulary(activity: DataFrame, horizons: Sequence[int], window_days: int = settings.FEATURE_WINDOW_DAYS,
+                        top_genres: int = settings.TOP_GENRES, top_devices: int = settings.TOP_DEVICES) -> ShareVocabulary:
+    """The share columns for the feature windows of ``horizons``; ``activity`` is split by genre and device."""
+    feature = at_horizons(activity, horizons, window_days).where("before_cutoff >= 0")
+    return fit_vocabulary(feature, {"genre_primary": top_genres, "device_type": top_devices})
+
+
+def user_features(activity: DataFrame, horizons: Sequence[int] = (settings.HORIZON_DAYS,), vocabulary: ShareVocabulary | None = None,
+                  windows: Sequence[int] = settings.TRAILING_WINDOWS, window_days: int = settings.FEATURE_WINDOW_DAYS) -> DataFrame:
     """Up to 34 behaviour features per (horizon, user) with a session in the
-    feature window, plus ``sessions_in_horizon`` and ``churn``.
+    feature window, plus ``cutoff``, ``sessions_in_horizon`` and ``churn``.
 
-    ``sessions`` are clean, catalog-joined sessions; ``bounds`` has one row.
+    ``activity`` are the daily sums of clean, catalog-joined sessions by genre and device, best materialised.
+    Share columns come from ``vocabulary``; without one it is fitted on the activity itself. Pass the one a
+    model was trained with to score later users.
     """
-    windowed = attach_bounds(sessions, bounds)
-    genres = vocabulary(category_counts(windowed, "genre_primary"), top_genres)
-    devices = vocabulary(category_counts(windowed, "device_type"), top_devices)
-    beh = user_behaviour(windowed, windows, genres, devices, window_days=window_days)
-    trailing = [f"{m}_{d}d" for d in windows for m in
-                ("sessions", "watch_minutes", "avg_watch_ratio", "avg_completion_rate")]
-    w = window_days
-    shares = [c for c in beh.columns if c.startswith("genre_share_") and c != "genre_share_other"]
-    dshares = [c for c in beh.columns if c.startswith("device_share_") and c != "device_share_sum_top"]
-    features = ["recency_days", *trailing, f"dow_entropy_{w}d", f"weekend_share_{w}d",
-                f"gap_mean_days_{w}d", f"gap_std_days_{w}d", *shares, "genre_share_other",
-                *dshares, "device_share_sum_top"]
-    return beh.select(*KEYS, *[F.col(f"`{c}`") for c in features], "sessions_in_horizon", "churn")
-
-
-def churn_dataset(sessions: DataFrame, horizon_days: int = settings.HORIZON_DAYS,
+    vocabulary = vocabulary or activity_vocabulary(activity, horizons, window_days)
+    return trailing_behaviour(activity, horizons, windows, vocabulary, window_days).drop("last_watch")
+
+
+def churn_dataset(sessions: DataFrame, horizon_days: int | Sequence[int] = settings.HORIZON_DAYS,
                   window_days: int = settings.FEATURE_WINDOW_DAYS,
-                  windows: Sequence[int] = settings.TRAILING_WINDOWS,
-                  top_genres: int = settings.TOP_GENRES, top_devices: int = settings.TOP_DEVICES) -> DataFrame:
-    """The full per-user table at one horizon: features filled with 0, the
+                  windows: Sequence[int] = settings.TRAILING_WINDOWS, vocabulary: ShareVocabulary | None = None) -> DataFrame:
+    """:func:`activity_dataset` from clean, catalog-joined sessions."""
+    horizons = [horizon_days] if isinstance(horizon_days, int) else list(horizon_days)
+    activity = materialize(daily_activity(with_age(observation_span(sessions, horizons, window_days)), CATEGORIES))
+    return activity_dataset(activity, horizons, window_days, windows, vocabulary)
+
+
+def activity_dataset(activity: DataFrame, horizons: Sequence[int], window_days: int = settings.FEATURE_WINDOW_DAYS,
+                     windows: Sequence[int] = settings.TRAILING_WINDOWS, vocabulary: ShareVocabulary | None = None) -> DataFrame:
+    """The full per-user table for all ``horizons``: features filled with 0, the
     label, and the constants ``horizon_days``, ``cutoff_date`` and
     ``feature_window_days``. The job fails if a label disagrees with its
-    horizon count."""
-    bounds = observation_bounds(sessions, [horizon_days], window_days)
-    feats = user_features(sessions, bounds, windows, top_genres, top_devices, window_days)
-    numeric = [c for c in feats.columns if c not in ("horizon_days", "user_id", "churn")]
-    filled = fill_missing_numbers(feats, numeric)
-    cut = bounds.select("horizon_days", F.to_date("cutoff").alias("cutoff_date"))
-    out = enforce_label_agreement(filled).join(F.broadcast(cut), on="horizon_days", how="inner")
-    cols = [c for c in filled.columns if c != "horizon_days"]
-    return out.select(*[F.col(f"`{c}`") for c in cols], "horizon_days", "cutoff_date",
-                      F.lit(window_days).alias("feature_window_days"))
-
-
-def churn_datasets(log: DataFrame, movies: DataFrame,
-                   horizons: Sequence[int] = settings.HORIZONS) -> dict[int, DataFrame]:
-    """The full table for each horizon, from the raw log and catalog."""
-    sessions = enrich_sessions(clean_log(log), current_titles(movies))
-    return {h: churn_dataset(sessions, h) for h in horizons}
+    horizon count. A share column means the same category at every horizon, and is NULL where
+    that isn't among the most frequent."""
+    features = user_features(activity, horizons, vocabulary, windows, window_days)
+    shares = [c for c in features.columns if c.startswith(("genre_share_", "device_share_"))]
+    fixed = ("horizon_days", "user_id", "cutoff", "churn", *shares)
+    filled = enforce_label_agreement(fill_missing_numbers(features, [c for c in features.columns if c not in fixed]))
+    columns = [c for c in features.columns if c not in ("horizon_days", "cutoff")]
+    return filled.select(*columns, "horizon_days", F.to_date("cutoff").alias("cutoff_date"), F.lit(window_days).alias("feature_window_days"))
 
 
 def compact_features(sessions: DataFrame, bounds: DataFrame) -> DataFrame:

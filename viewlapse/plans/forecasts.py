@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewlapse import settings
 from viewlapse.operators import metrics, models
 from viewlapse.operators.labels import require_two_classes
-from viewlapse.operators.periods import period_behaviour, with_age
+from viewlapse.operators.activity import daily_activity, period_behaviour, with_age
 from viewlapse.session import materialize
 
 FEATURES = ["recency_days", *[f"log_sessions_{n}d" for n in settings.TRAILING_WINDOWS], "log_minutes"]
@@ -36,7 +36,7 @@ def at_risk_users(sessions: DataFrame) -> DataFrame:
     known; raises when all of them churned or none. ``sessions`` are clean and
     reach back at least 44 days.
     """
-    users = materialize(_model_inputs(period_behaviour(with_age(sessions), 0, 1)))
+    users = materialize(_model_inputs(period_behaviour(daily_activity(with_age(sessions)), 0, 1)))
     train = users.where("period = 1")
     require_two_classes(train.withColumn("horizon_days", F.lit(settings.HORIZON_DAYS)))
     return _scores(train, users.where("period = 0")).select(
@@ -51,8 +51,8 @@ def churn_backtest(sessions: DataFrame, periods: int = 5) -> DataFrame:
     model the training users, lack a class.
     """
     spark = sessions.sparkSession
-    aged = with_age(sessions)
-    users = materialize(_model_inputs(period_behaviour(aged, 1, periods + 1)))
+    activity = daily_activity(with_age(sessions))
+    users = materialize(_model_inputs(period_behaviour(activity, 1, periods + 1)))
     sizes = users.groupBy("period").agg(F.count(F.lit(1)).alias("users"), F.sum("churn").alias("churners"))
     found = {r["period"]: (r["users"], r["churners"]) for r in sizes.collect()}
 

@@ -46,25 +46,29 @@ def clean_log(log: DataFrame, keys: Sequence[str] = LOG_KEYS) -> DataFrame:
         "watch_duration_minutes", nan_to_null("watch_duration_minutes"))
 
 
+def latest_session_time(log: DataFrame, keys: Sequence[str] = LOG_KEYS, time_col: str = "watch_date") -> str | None:
+    """The latest time of a clean session, as text; None for an empty log. Reads three narrow columns."""
+    narrow = latest_per_key(drop_null_keys(log, keys).select("session_id", "ingest_seq", time_col), "session_id")
+    return narrow.agg(F.max(time_col).cast("string").alias("t")).first()["t"]
+
+
 def recent_clean_sessions(log: DataFrame, span_days: int, keys: Sequence[str] = LOG_KEYS,
-                          time_col: str = "watch_date") -> DataFrame:
+                          time_col: str = "watch_date", last: str | None = None) -> DataFrame:
     """The rows of :func:`clean_log` whose time is later than ``T - span_days``,
-    where ``T`` is the latest clean session time; exactly
+    where ``T`` is the latest clean session time (``last``, when known already); exactly
     ``clean_log(log).where(time > T - span_days)``.
 
-    Only the recent rows are shuffled whole. ``T`` comes from a dedup of
-    three narrow columns, and each session's final arrival number from a
-    hash aggregate combined in every map task; a recent row is kept when
+    Only the recent rows are shuffled whole. Each session's final arrival number comes
+    from a hash aggregate combined in every map task; a recent row is kept when
     it is its session's final arrival, so an older-dated resend received
     later still replaces it. ``T`` reaches the Spark driver as one value
     and the time filter becomes a literal that the Parquet scan can use to
     skip row groups. An empty log gives no rows.
     """
-    kept = drop_null_keys(log, keys)
-    narrow = latest_per_key(kept.select("session_id", "ingest_seq", time_col), "session_id")
-    last = narrow.agg(F.max(time_col).cast("string").alias("t")).first()["t"]
+    last = last or latest_session_time(log, keys, time_col)
     if last is None:
         return clean_log(log, keys).where(F.lit(False))
+    kept = drop_null_keys(log, keys)
     since = F.lit(last).cast(log.schema[time_col].dataType) - days(int(span_days))
     final = kept.groupBy("session_id").agg(F.max("ingest_seq").alias("ingest_seq"))
     recent = kept.where(F.col(time_col) > since).join(final, on=["session_id", "ingest_seq"], how="left_semi")
