@@ -162,6 +162,5 @@ def whiten(vectors: DataFrame, fitted: Whitening, vector: str = "vector") -> Dat
         return pa.StructArray.from_arrays([pa.array(values.tolist(), pa.list_(pa.float64())), pa.array(deviations.tolist(), pa.decimal128(38, 0))],
                                           names=["whitened", "deviation"])
 
-    found = made(F.col(vector))  # named twice, computed once
-    return vectors.select(*[F.col(f"`{c}`") for c in vectors.columns if c.lower() not in ("whitened", "deviation")],
-                          found["whitened"].alias("whitened"), found["deviation"].alias("deviation"))
+    others = F.struct(*[F.col(f"`{c}`") for c in vectors.columns if c.lower() not in ("whitened", "deviation")]).alias("row")
+    return vectors.select(others, made(F.col(vector)).alias("found")).select("row.*", "found.*")
