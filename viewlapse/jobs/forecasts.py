@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from viewlapse import settings
 from viewlapse.functions import whole_days_between
 from viewlapse.jobs import common
-from viewlapse.operators.activity import daily_activity, period_behaviour, with_age
+from viewlapse.operators.activity import CATEGORIES, daily_activity, period_behaviour, with_age
 from viewlapse.plans import forecasts as plans
-from viewlapse.session import materialize
+from viewlapse.plans.saved_models import load_model, train_model
+from viewlapse.session import materialize, scratch_path
 
 STEP, WINDOW = settings.HORIZON_DAYS, settings.FEATURE_WINDOW_DAYS
 BACKTEST_PERIODS = 5
@@ -28,6 +29,15 @@ def labelled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_behaviour(activity, 1, F.lit((span["days"] - WINDOW) // STEP)).drop("period")
 
 
+def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a churn model on the viewers of four weeks ago, save it, load it again and score
+    the viewers of two weeks ago and of now."""
+    activity = common.recent_activity(spark, data_dir, (2 * STEP,), with_titles=True, by=CATEGORIES)
+    path = scratch_path(spark, "model")
+    train_model(activity, 2 * STEP, STEP).save(spark, path)
+    return load_model(spark, path).score(activity, (STEP, 0))
+
+
 def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model trained on one 14-day period ranks the churners of the next, for
     five periods, beside ranking by recency alone."""

@@ -36,6 +36,10 @@ class ShareVocabulary:
         values = sorted({value for top in self.top[kind].values() for value in top})
         return dict(zip(values, share_column_names(prefix, values, [fixed])))
 
+    def at(self, horizons: Sequence[int]) -> ShareVocabulary:
+        """The lists of the only horizon it was fitted at, for use at others."""
+        return ShareVocabulary({kind: {int(h): top for h in horizons for top in own.values()} for kind, own in self.top.items()})
+
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per kind, horizon and value: ``kind, horizon_days, category_rank, category, column_name``."""
         names = {kind: self.columns(kind) for kind in self.kinds}
