@@ -49,23 +49,32 @@ class TextEncoder:
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, encoding many words as one text with a mark between them."""
-        if len(self.mark) != 1:
-            return self._whole(words)
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words in a line, and for each word in turn where its ids begin and how many they are.
+
+        Many words are encoded as one text with a mark between them.
+        """
         own = self.between.strip(" ")
-        plain = [i for i, word in enumerate(words) if own not in word]
+        plain = [i for i, word in enumerate(words) if own not in word] if len(self.mark) == 1 else []
         groups = [plain[i:i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
-        out: list[list[int] | None] = [None] * len(words)
+        lengths = np.full(len(words), -1, np.int64)
+        order, parts = [], []
         for group, ids in zip(groups, self._whole([self.between.join(words[i] for i in group) for group in groups])):
-            cuts = [-1, *(at for at, token in enumerate(ids) if token == self.mark[0]), len(ids)]
-            if len(cuts) == len(group) + 1:  # else a word swallowed a mark
-                for i, begin, end in zip(group, cuts, cuts[1:]):
-                    out[i] = ids[begin + 1:end]
-        left = [i for i, ids in enumerate(out) if ids is None]
+            found = np.array(ids, np.uint32)
+            marks = found == self.mark[0]
+            cuts = np.flatnonzero(marks)
+            if len(cuts) + 1 == len(group):  # else a word swallowed a mark
+                lengths[group] = np.diff(cuts, prepend=-1, append=len(found)) - 1
+                order += group
+                parts.append(found[~marks])
+        left = np.flatnonzero(lengths < 0).tolist()
         for i, ids in zip(left, self._whole([words[i] for i in left])):
-            out[i] = ids
-        return out
+            lengths[i] = len(ids)
+            order.append(i)
+            parts.append(np.array(ids, np.uint32))
+        starts = np.empty(len(words), np.int64)
+        starts[order] = np.cumsum(lengths[order]) - lengths[order]
+        return np.concatenate([np.zeros(0, np.uint32), *parts]), starts, lengths
 
     def _clear(self) -> None:
         self.keys = np.zeros(0, np.uint64)
@@ -99,10 +108,9 @@ class TextEncoder:
         return rows, keys, begin, end
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        found = self._words(words)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate((self.ids, np.fromiter((i for own in found for i in own), np.uint32, int(lengths.sum()))))
+        ids, starts, lengths = self._words(words)
+        starts += len(self.ids)
+        self.ids = np.concatenate((self.ids, ids))
         at = np.searchsorted(self.keys, keys)
         self.keys, self.starts, self.lengths = (np.insert(old, at, new) for old, new in (
             (self.keys, keys), (self.starts, starts), (self.lengths, lengths)))
