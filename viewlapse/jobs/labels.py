@@ -4,7 +4,6 @@ churn-rate breakdowns."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewlapse import settings
 from viewlapse.jobs import common
