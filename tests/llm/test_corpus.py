@@ -16,11 +16,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from viewlapse.llm import chat, decontamination, near_duplicates, packing, records, suffix_tree
-from viewlapse.llm.queries import tokenizer_definition
+from viewlapse.llm.queries import near_duplicate_classes, tokenizer_definition
 from viewlapse.session import scratch_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ODD = [None, "", "\n \n", "one", "one", "It's  odd \n\nspaced\ttext 12", "x " * 1500, "end\n"]
+ODD = [None, "", "\n \n", "one", "one", "It's  odd \n\nspaced\ttext 12", "x " * 1500, "end\n", "a  <|endoftext|>  b<|endoftext|>c"]
 
 
 def prose(seed, count=60):
@@ -69,6 +69,32 @@ def test_near_duplicates_of_repeated_keys_and_nothing(spark):
     assert near_duplicates.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_keys(spark):
+    whole, near = " ".join(prose(1)), altered(prose(1), 3, 1)
+    rows = [(None, whole), (None, near), (None, near), (None, "something else altogether"), (4, " ".join(prose(2))), (4, altered(prose(2), 3, 1))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"k": F.lit("x"), "text_hash": F.lit(0)})
+    found = near_duplicates.near_duplicates(frame).collect()
+    assert sorted((r.n_links, r.class_id or 0) for r in found) == [(0, 0), (1, 4), (1, 4), (2, 0), (2, 0), (2, 0)]
+
+
+def test_near_duplicates_of_all_documents(spark, sf_dir):
+    documents = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()]
+    sizes, holders = {}, {}
+    for key, text in documents:
+        words = WORD.findall(text or "")
+        grams = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        sizes[key] = len(grams)
+        for gram in grams:
+            holders.setdefault(gram, []).append(key)
+    shared = Counter(pair for keys in holders.values() for pair in itertools.combinations(sorted(keys), 2))
+    linked = [pair for pair, n in shared.items() if n >= 0.8 * (sizes[pair[0]] + sizes[pair[1]] - n)]
+    want = Counter(key for pair in linked for key in pair)
+    found = {r.doc_id: r for r in near_duplicate_classes(spark, sf_dir).collect()}
+    assert len(found) == len(documents) and all(r.n_links <= want[key] for key, r in found.items())
+    assert sum(r.n_links for r in found.values()) >= 0.99 * 2 * len(linked) > 0
+    assert sum(found[a].class_id == found[b].class_id for a, b in linked) >= 0.99 * len(linked)
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_duplicates.choose_bands(0.8, 0.999, 512)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= 512
@@ -104,7 +130,6 @@ def test_leaks_and_clean_texts(spark):
 
 def encode(name, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
 
 
@@ -124,6 +149,18 @@ def test_records_round_trip(spark):
         records.parse(bytes(broken), index.offset)
 
 
+def test_record_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(records, "FILE_BYTES", 4000)
+    largest = []
+    for copies in (40, 400):
+        path = scratch_path(spark, "records")
+        records.write_records(table(spark, [" ".join(prose(s)) for s in range(copies)]), path, tokenizer_definition("word_bpe_49k.json"), 2)
+        index = spark.read.parquet(f"{path}/index")
+        assert index.count() == copies
+        largest.append(index.groupBy("file").agg(F.sum("bytes").alias("n")).agg(F.max("n")).head()[0])
+    assert largest[1] < 3 * largest[0]
+
+
 def best_fit_by_hand(lengths, capacity):
     """How many sequences best-fit decreasing needs, one piece after the other."""
     gaps = []

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlapse.llm.graphs import broadcast_if_small, components
@@ -88,9 +88,9 @@ def _bands(grams: np.ndarray, cuts: np.ndarray, bands: int, rows: int) -> np.nda
     return out.T
 
 
-def sketches(documents: DataFrame, key: str, text: str, words: int, bands: int, rows: int) -> DataFrame:
-    """Key, node, set size and band hashes (packed) of every row."""
-    kind = documents.schema[key].dataType.simpleString()
+def sketches(texts: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
+    """Key, text hash, node, set size and band hashes (packed) of every row of ``k``, ``t`` and ``text_hash``."""
+    kind = texts.schema["k"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,15 +100,14 @@ def sketches(documents: DataFrame, key: str, text: str, words: int, bands: int,
                 packed = np.full(part.num_rows, b"", object)
                 packed[sizes > 0] = [line.tobytes() for line in _bands(grams, cuts, bands, rows)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("k"), pa.array(_nodes(grams, cuts)), pa.array(sizes.astype(np.int64)),
-                     pa.array(packed.tolist(), pa.binary())], names=["key", "node", "size", "bands"])
+                    [part.column("k"), part.column("text_hash"), pa.array(_nodes(grams, cuts)), pa.array(sizes.astype(np.int64)),
+                     pa.array(packed.tolist(), pa.binary())], names=["key", "text_hash", "node", "size", "bands"])
 
-    return (documents.select(F.col(key).alias("k"), F.col(text).alias("t"))
-            .mapInArrow(sketch, f"key {kind}, node long, size long, bands binary"))
+    return texts.mapInArrow(sketch, f"key {kind}, text_hash long, node long, size long, bands binary")
 
 
 def _bucket_edges(nodes: DataFrame) -> DataFrame:
-    """Edges from every member of a bucket to the bucket's smallest node."""
+    """Edges from every member of a bucket to the bucket's smallest node, which is found before the shuffle where it can be."""
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -117,8 +116,8 @@ def _bucket_edges(nodes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(packed), pa.array(own)], names=["bucket", "u"])
 
     members = nodes.select("node", "bands").mapInArrow(unpack, "bucket long, u long")
-    least = F.first("u").over(Window.partitionBy("bucket").orderBy("u"))
-    return members.select("u", least.alias("v")).where("u <> v").distinct()
+    shared = members.groupBy("bucket").agg(F.min("u").alias("v"), F.max("u").alias("last")).where("v < last")
+    return members.join(shared, "bucket").where("u <> v").select("u", "v").distinct()
 
 
 def _compare(sets: list[np.ndarray], side: np.ndarray | None, weights: np.ndarray, threshold: float,
@@ -194,17 +193,20 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     ``n_links`` counts the other rows whose n-gram sets have a Jaccard index of at
     least ``threshold``. Null texts and texts without words link to nothing
     and stay in a class of their own. Rows that repeat, also with equal keys,
-    count as copies of each other.
+    count as copies of each other. Rows without a key link as all others do; a
+    class that has no key at all has a null ``class_id``.
     """
     bands, rows = choose_bands(threshold, recall, most_hashes)
-    found = materialize(sketches(documents, key, text, words, bands, rows))
+    texts = documents.select(F.col(key).alias("k"), F.col(text).alias("t"), F.xxhash64(text).alias("text_hash"))
+    found = materialize(sketches(texts, words, bands, rows))
     full = found.where("size > 0")
-    nodes = full.groupBy("node").agg(F.count("*").alias("copies"), F.min("key").alias("first_key"), F.first("size").alias("size"))
+    nodes = full.groupBy("node").agg(F.count("*").alias("copies"), F.min("key").alias("first_key"), F.first("size").alias("size"),
+                                     F.min(F.struct("text_hash", "key")).alias("sample"))
     families = components(_bucket_edges(full.groupBy("node").agg(F.first("bands").alias("bands"))))
     members = materialize(nodes.join(families, "node"))
     blocks = members.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_GRAMS)).alias("blocks"))
     members = members.join(blocks, "root").select(
-        F.col("first_key").alias("k"), "node", "root", "copies", F.pmod(F.xxhash64("node"), "blocks").alias("own"), "blocks")
+        "sample", "node", "root", "copies", F.pmod(F.xxhash64("node"), "blocks").alias("own"), "blocks")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,10 +215,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                 right = pa.array(_nodes(grams, cuts) == part.column("node").to_numpy())
                 packed = pa.array([grams[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
                 out = pa.RecordBatch.from_arrays([*part.columns[1:], packed], names=[*part.schema.names[1:], "grams"])
-                yield out.filter(right)  # rows that repeat a key may hold another text
+                yield out.filter(right)  # another text may have the same hash
 
-    texts = documents.select(F.col(text).alias("t"), F.col(key).alias("k")).join(broadcast_if_small(materialize(members)), "k")
-    grams = (texts.select("t", "node", "root", "copies", "own", "blocks")
+    is_sample = (F.col("text_hash") == F.col("sample.text_hash")) & F.col("k").eqNullSafe(F.col("sample.key"))
+    samples = texts.join(broadcast_if_small(materialize(members)), is_sample).dropDuplicates(["node"])  # whole rows may repeat
+    grams = (samples.select("t", "node", "root", "copies", "own", "blocks")
              .mapInArrow(sets, "node long, root long, copies long, own long, blocks long, grams binary"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("own", other).alias("a"), F.greatest("own", other).alias("b")))

@@ -18,6 +18,7 @@ byte offset, for reading records in shuffled order.
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ from viewlapse.llm.words import row_slices, text_buffers
 
 HEAD, KEY = "<QI", "<qB"
 HEAD_BYTES, KEY_BYTES, TAIL_BYTES = 12, 9, 5
+FILE_BYTES = 256 << 20  # text that goes into one file; a task reads a file whole
 _WIDTHS = {2: "<u2", 4: "<u4"}
 
 
@@ -74,7 +76,7 @@ def write_records(documents: DataFrame, path: str, tokenizer: str, end_id: int,
     ``tokenizer`` is the JSON text of a ``tokenizers`` definition. A null text
     counts as empty, so its record holds ``end_id`` alone. The key is an
     integer; a null key raises, since it has no place in the order. Rows with
-    equal keys keep a record each, in order of their texts.
+    equal keys keep a record each, in order of their texts. Large tables get more files, not larger ones.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
@@ -89,7 +91,9 @@ def write_records(documents: DataFrame, path: str, tokenizer: str, end_id: int,
     spark = documents.sparkSession
     rows = documents.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"))
     rows = rows.withColumn("k", F.coalesce("k", F.raise_error(F.lit(f"{key} is null"))))
-    (rows.repartitionByRange("k").sortWithinPartitions("k", "t").mapInArrow(encode, "value binary")
+    files = math.ceil((rows.agg(F.sum(F.octet_length("t"))).head()[0] or 0) / FILE_BYTES)
+    many = files > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(*([files] if many else []), "k").sortWithinPartitions("k", "t").mapInArrow(encode, "value binary")
      .select(F.col("value").cast("string")).write.option("lineSep", "\n").text(f"{path}/data"))
     index_records(spark, f"{path}/data").write.parquet(f"{path}/index")
 

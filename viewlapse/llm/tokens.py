@@ -3,8 +3,8 @@
 Byte-pair encoders with a GPT-2 style pattern never join text across white
 space, so a text's ids are those of its words, each taken with the white space
 before it. A worker keeps the ids of the words it has met and looks later
-ones up by hash. Texts where that rule could fail (white space beyond ASCII)
-and tokenizers that fail a probe are encoded whole.
+ones up by hash. Texts where that rule could fail (white space beyond ASCII, or
+the name of a special token) and tokenizers that fail a probe are encoded whole.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ _PROBE = ["It's  an\n\n example, with 12 odd\tgaps \n and\r\n ends. ", "Ünï  c
 
 
 class TextEncoder:
-    """Ids of texts under one ``tokenizers`` definition, without special tokens.
+    """Ids of texts under one ``tokenizers`` definition, without special tokens around them.
 
-    The names of special tokens inside a text are ordinary text.
+    The name of a special token inside a text gets that token's id, as the library has it.
     """
 
     def __init__(self, definition: str):
@@ -34,7 +34,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values() if token.content]
         self.spaced = self._whole([" a"]) != self._whole(["a"])
         self.folds_case = self._whole(["AZ"]) == self._whole(["az"])
         self.between = "\n" if self.spaced else " \0 "
@@ -117,7 +117,9 @@ class TextEncoder:
 
     def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in a line, and where each row's ids begin and end."""
-        odd = np.arange(len(offsets) - 1) if not self.by_word else wide_space_rows(offsets, data)
+        odd = np.arange(len(offsets) - 1)
+        if self.by_word:
+            odd = np.union1d(wide_space_rows(offsets, data), rows_with(self.added, offsets, data))
         rows, keys, begin, end = self._pieces(offsets, data)
         distinct, sample, inverse = np.unique(keys, return_index=True, return_inverse=True)
         missing = ~np.isin(distinct, self.keys, assume_unique=True)
@@ -153,6 +155,21 @@ def hash_bytes(data: np.ndarray) -> int:
     return total | 1 << 63
 
 
+def rows_with(names: list[bytes], offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Rows that hold one of ``names``."""
+    raw, found = data.tobytes(), []
+    for name in names:
+        at = raw.find(name)
+        while at >= 0:
+            row = int(np.searchsorted(offsets, at, side="right")) - 1
+            if at + len(name) <= offsets[row + 1]:
+                found.append(row)
+                at = raw.find(name, int(offsets[row + 1]))
+            else:  # runs over the end of a text
+                at = raw.find(name, at + 1)
+    return np.array(found, np.int64)
+
+
 def wide_space_rows(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Rows holding white space other than space, tab, newline, vertical tab, form feed and carriage return."""
     found = [np.flatnonzero((data >= 0x1C) & (data <= 0x1F))]
