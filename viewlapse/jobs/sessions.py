@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewlapse import settings
 from viewlapse.functions import nan_to_null
 from viewlapse.jobs import common
 from viewlapse.operators import keys as key_ops
 from viewlapse.operators.cleaning import current_catalog, rejected_rows
 from viewlapse.plans.exports import write_current_catalog, write_ingested_log, write_joined_sessions
+from viewlapse.plans.sessions import recent_clean_sessions
 from viewlapse.session import scratch_path
 from viewlapse.sources import read_csv_table, write_csv
+from viewlapse.sources.session_store import read_stored_log, store_log
 from viewlapse.sources.tables import WATCH_HISTORY_REQUIRED, WATCH_HISTORY_SCHEMA
 
 SESSION_COLUMNS = ("session_id", "user_id", "movie_id", "watch_date", "device_type",
@@ -25,6 +30,13 @@ def session_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.clean_sessions(spark, data_dir).select(*SESSION_COLUMNS)
 
 
+def recent_stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sessions of the last 30 days, from a log that is first stored in buckets by session."""
+    table = f"viewing_log_{uuid.uuid4().hex}"
+    store_log(common.log(spark, data_dir), table, scratch_path(spark, "log"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return recent_clean_sessions(read_stored_log(spark, table), settings.FEATURE_WINDOW_DAYS).select(*SESSION_COLUMNS)
+
+
 def catalog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalog version per title: undated first, else latest date, else last received."""
     return current_catalog(common.movies(spark, data_dir)).select(*CATALOG_VERSION_COLUMNS)

@@ -79,6 +79,22 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
             .select("bin", "lower", "upper", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
 
 
+def count_repeats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row with ``repeated_rows``: rows minus distinct rows over ``cols``, NULL equal to NULL and NaN equal to NaN.
+
+    Only two hashes of each row are shuffled. Rows are compared in full where the first hash is shared and the second isn't.
+    """
+    nulls = [F.col(c).isNull() for c in cols]  # hashing skips NULLs, so where they are counts too
+    plain = [F.to_json(F.struct(c), {"ignoreNullFields": "false"}) if isinstance(df.schema[c].dataType, (T.ArrayType, T.StructType, T.MapType))
+             else F.col(c) for c in cols]
+    prints = df.select(F.xxhash64(*nulls, *plain).alias("_print"), F.xxhash64(F.lit(1), *nulls, *plain).alias("_second"))
+    groups = prints.groupBy("_print").agg(F.count(F.lit(1)).alias("n"), (F.min("_second") < F.max("_second")).alias("_mixed"))
+    same = groups.where(~F.col("_mixed")).agg(F.sum(F.col("n") - 1).alias("same"))
+    mixed = df.withColumn("_print", F.xxhash64(*nulls, *plain)).join(groups.where("_mixed").select("_print"), "_print", "left_semi")
+    rest = mixed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") - 1).alias("rest"))
+    return same.crossJoin(rest).select((F.coalesce("same", F.lit(0)) + F.coalesce("rest", F.lit(0))).cast("bigint").alias("repeated_rows"))
+
+
 def table_profile(df: DataFrame, name: str, ignore: Sequence[str] = ("ingest_seq",)) -> DataFrame:
     """One row: ``table_name, rows, columns, missing_cells, repeated_rows``.
 
@@ -95,9 +111,7 @@ def table_profile(df: DataFrame, name: str, ignore: Sequence[str] = ("ingest_seq
         missing.append(F.count_if(cond))
     stats = df.agg(F.count(F.lit(1)).alias("rows"),
                    sum(missing, F.lit(0)).cast("bigint").alias("missing_cells"))
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    repeats = groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"))
-    return stats.crossJoin(repeats).select(
+    return stats.crossJoin(count_repeats(df, cols)).select(
         F.lit(name).alias("table_name"), "rows", F.lit(len(cols)).alias("columns"),
         "missing_cells", "repeated_rows")
 

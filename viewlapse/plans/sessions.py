@@ -70,8 +70,10 @@ def recent_clean_sessions(log: DataFrame, span_days: int, keys: Sequence[str] =
         return clean_log(log, keys).where(F.lit(False))
     kept = drop_null_keys(log, keys)
     since = F.lit(last).cast(log.schema[time_col].dataType) - days(int(span_days))
-    final = kept.groupBy("session_id").agg(F.max("ingest_seq").alias("ingest_seq"))
-    recent = kept.where(F.col(time_col) > since).join(final, on=["session_id", "ingest_seq"], how="left_semi")
+    final = kept.groupBy(F.col("session_id").alias("_session")).agg(F.max("ingest_seq").alias("_last"))
+    # no arrival is later than the last, so >= finds it and leaves session_id as the only join key, by which both sides already lie
+    is_final = (F.col("session_id") == F.col("_session")) & (F.col("ingest_seq") >= F.col("_last"))
+    recent = kept.where(F.col(time_col) > since).join(final, is_final, "left_semi")
     return latest_per_key(recent, "session_id").select(*log.columns).withColumn(
         "watch_duration_minutes", nan_to_null("watch_duration_minutes"))
 
