@@ -1,5 +1,5 @@
 """Audience jobs: value scores for retention offers, monthly retention, profile features for
-churn models, and churn by country and by completion trend."""
+churn models, churn by country and by completion trend, survival by plan, drift and tastes."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlapse import settings
-from viewlapse.functions import nan_to_null
+from viewlapse.functions import days, nan_to_null, whole_days_between
 from viewlapse.jobs import common
 from viewlapse.operators.activity import daily_activity, period_behaviour, with_age
-from viewlapse.operators.audience import country_of_viewing, main_country, monthly_retention, rank_score
+from viewlapse.operators.audience import (
+    country_of_viewing, distribution_shift, main_country, monthly_retention, rank_score, reach_by_group, survival)
 from viewlapse.operators.cleaning import latest_per_key, session_rates
 from viewlapse.operators.cohorts import churn_by_group
 from viewlapse.operators.ranking import exact_median, exact_percentiles
+from viewlapse.plans.sessions import current_titles
 from viewlapse.session import materialize
 from viewlapse.sources import read_country_names
 
@@ -81,3 +83,40 @@ def churn_by_completion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     change = F.col("_recent") - F.col("_earlier")
     trend = F.when(change < 0, "declining").when(change > 0, "rising").when(change == 0, "steady").otherwise("unknown")
     return churn_by_group(users.where("_active > 0").withColumn("trend", trend), "trend")
+
+
+def churn_survival_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long viewers of each subscription plan keep watching. Whoever watched in the last 30 days
+    counts as still active, not as lost."""
+    users = materialize(common.clean_sessions(spark, data_dir).groupBy("user_id").agg(
+        F.min("watch_date").alias("first"), F.max("watch_date").alias("last")))
+    latest = users.agg(F.max("last").alias("latest"))
+    lives = users.crossJoin(F.broadcast(latest)).select(
+        "user_id", whole_days_between("first", "last").alias("tenure_days"), (F.col("last") <= F.col("latest") - days(WINDOW)).cast("int").alias("ended"))
+    return survival(lives.join(_profiles(spark, data_dir, "subscription_plan"), on="user_id", how="left"), "subscription_plan")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far viewing behaviour has moved in each 14-day period from the period before, on which its churn model was
+    trained: a large drift says that the model needs training again."""
+    sessions = materialize(common.clean_sessions(spark, data_dir).select("user_id", "watch_date", "watch_duration_minutes"))
+    span = sessions.agg(F.max("watch_date").cast("string").alias("last"),
+                        F.coalesce(whole_days_between(F.min("watch_date"), F.max("watch_date")), F.lit(0)).alias("days")).first()
+    periods = max((span["days"] - WINDOW - H) // H + 1, 0)
+    users = period_behaviour(daily_activity(with_age(sessions, last_date=span["last"])), 0, periods)
+    shift = distribution_shift(users.withColumn("watch_minutes_30d", F.round("watch_minutes_30d", 6)),
+                               ["recency_days", "sessions_30d", "watch_minutes_30d"], periods)
+    cutoff = F.lit(span["last"]).cast("timestamp_ntz") - days(F.col("period") * H)
+    return shift.select(cutoff.alias("cutoff"), "feature", "users", "training_users", "drift")
+
+
+def genre_taste_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genres each age group and gender watches more or less than viewers overall. Every viewer counts once."""
+    watched = common.clean_sessions(spark, data_dir).select("user_id", "movie_id").distinct()
+    genres = current_titles(common.movies(spark, data_dir)).select("movie_id", "genre_primary").where("genre_primary is not null")
+    tastes = watched.join(genres, on="movie_id").groupBy("user_id").agg(F.collect_set("genre_primary").alias("genres"))
+    age = F.col("age").cast("double")
+    decade = F.when(F.abs(age) < float("inf"), F.floor(age / 10) * 10).cast("int")
+    profiles = _profiles(spark, data_dir, "age", "gender").select(
+        "user_id", decade.alias("age_group"), F.coalesce("gender", F.lit("Unknown")).alias("gender"))
+    return reach_by_group(materialize(tastes.join(profiles, on="user_id")), ["age_group", "gender"], "genres", "genre")

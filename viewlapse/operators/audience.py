@@ -1,8 +1,10 @@
-"""Operators that describe the audience: value scores, monthly retention and viewing countries."""
+"""Operators that describe the audience: value scores, retention, survival, shifts in behaviour, tastes and viewing countries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlapse.operators.ranking import running_totals
@@ -60,3 +62,62 @@ def main_country(sessions: DataFrame) -> DataFrame:
     per_country = sessions.groupBy("user_id", "country").agg(F.count(F.lit(1)).alias("_n"))
     best = F.min(F.when(F.col("country").isNotNull(), F.struct(-F.col("_n"), F.col("country"))))
     return per_country.groupBy("user_id").agg(best["country"].alias("country"))
+
+
+def survival(lives: DataFrame, group: str) -> DataFrame:
+    """Kaplan-Meier estimate per ``group`` from ``tenure_days`` and ``ended`` (1 when the end was seen, 0 while it lasts).
+
+    One row per tenure at which any ended: ``at_risk``, ``churned`` and ``survival``. Lives are counted
+    per tenure first, so that a window holds at most one row for each day of the log.
+    """
+    counted = lives.groupBy(group, "tenure_days").agg(F.count(F.lit(1)).alias("_n"), F.sum("ended").cast("bigint").alias("churned"))
+    longer = Window.partitionBy(group).orderBy(F.col("tenure_days").desc())
+    ended = counted.withColumn("at_risk", F.sum("_n").over(longer)).where("churned > 0")
+    lasting = F.product(1 - F.col("churned") / F.col("at_risk")).over(Window.partitionBy(group).orderBy("tenure_days"))
+    return ended.select(group, "tenure_days", "at_risk", "churned", lasting.alias("survival"))
+
+
+def distribution_shift(users: DataFrame, features: Sequence[str], periods: int) -> DataFrame:
+    """Per feature and ``period`` (0 up to ``periods`` - 1): the largest gap between its distribution and that of the period before.
+
+    The period before has the next higher number. Returns ``feature, period, users,
+    training_users, drift``; users without a value are left out, and ``drift`` is NULL when a side has none.
+    Users are counted per distinct value, and the counts summed over value ranges.
+    """
+    spark = users.sparkSession
+    known = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
+    counts = users.select("period", known.alias("_f")).where("_f.value is not null").groupBy("period", "_f.feature", "_f.value").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    sides = (counts.select("feature", "period", "value", F.col("n").alias("users"), none.alias("training_users"))
+             .unionByName(counts.select("feature", (F.col("period") - 1).alias("period"), "value", none.alias("users"), F.col("n").alias("training_users"))))
+    key = ["feature", "period"]
+    merged = materialize(sides.where(F.col("period").between(0, periods - 1)).groupBy(*key, "value").agg(
+        F.sum("users").alias("users"), F.sum("training_users").alias("training_users")))
+    totals = merged.groupBy(*key).agg(F.sum("users").alias("_users"), F.sum("training_users").alias("_training"))
+    gap = F.abs(F.try_divide("users_cum", "_users") - F.try_divide("training_users_cum", "_training"))
+    drift = (running_totals(merged, ["value"], ["users", "training_users"], key).join(totals, key)
+             .groupBy(*key).agg(F.max(gap).alias("drift")))
+    grid = spark.range(max(periods, 0)).select(F.explode(F.array(*map(F.lit, features))).alias("feature"), F.col("id").cast("int").alias("period"))
+    return grid.join(totals, key, "left").join(drift, key, "left").select(
+        *key, F.coalesce("_users", none).alias("users"), F.coalesce("_training", none).alias("training_users"), "drift")
+
+
+def reach_by_group(viewers: DataFrame, groups: Sequence[str], items: str, name: str) -> DataFrame:
+    """For every group of viewers and every element of their sets ``items``: how many of the group have it, and how that compares with all viewers.
+
+    Returns the ``groups``, ``name``, ``group_viewers``, ``<name>_viewers``, ``reach`` and ``lift``, also where nobody
+    in a group has the element. Only counts are joined: one row per group and element.
+    """
+    having = f"{name}_viewers"
+    sizes = viewers.groupBy(*groups).agg(F.count(F.lit(1)).alias("group_viewers"))
+    cells = materialize(viewers.select(*groups, F.explode(items).alias(name)).groupBy(*groups, name).agg(F.count(F.lit(1)).alias("_n")))
+    overall = cells.groupBy(name).agg(F.sum("_n").alias("_everywhere")).crossJoin(sizes.agg(F.sum("group_viewers").alias("_all")))
+    grid, found = sizes.crossJoin(overall).alias("g"), cells.alias("c")
+    same = F.col(f"g.{name}") == F.col(f"c.{name}")
+    for g in groups:
+        same = same & F.col(f"g.{g}").eqNullSafe(F.col(f"c.{g}"))
+    count = F.coalesce("c._n", F.lit(0)).cast("bigint")
+    reach = count / F.col("group_viewers")
+    return grid.join(found, same, "left").select(
+        *[f"g.{g}" for g in groups], f"g.{name}", "group_viewers", count.alias(having), reach.alias("reach"),
+        (reach / (F.col("_everywhere") / F.col("_all"))).alias("lift"))
