@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewlapse.operators import profiling
-from viewlapse.operators.models import cross_validated_auc, fit_logistic, fold_scales, standardize, test_auc as auc_of
+from viewlapse.operators.forests import LEAF, grow_tree
+from viewlapse.operators.models import cross_validated_auc, fit_forest, fit_logistic, fold_scales, importance_table, score, standardize, test_auc as auc_of
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,45 @@ def test_folds_side_by_side_equal_folds_in_turn(viewers):
     assert forest > 0.6
 
 
+def test_a_tree_splits_where_the_classes_part_best():
+    draw = np.random.default_rng(3)
+    rows = draw.integers(0, 9, (500, 2)).astype(np.uint8)
+    label = (draw.random(500) < np.where(rows[:, 1] > 5, 0.8, 0.3)).astype(np.int64)
+    weight = np.random.default_rng(8).poisson(1.0, 500)
+
+    def impurity(side):
+        share = np.average(label[side], weights=weight[side])
+        return 2 * share * (1 - share) * weight[side].sum()
+
+    sides = {(f, cut): rows[:, f] <= cut for f in (0, 1) for cut in range(8)}
+    best = min(sides, key=lambda s: impurity(sides[s]) + impurity(~sides[s]))
+    tree, importance = grow_tree(rows, label, np.random.default_rng(8), 2, 5, 1)
+    assert (tree.feature[0], tree.last_left[0]) == best and list(tree.feature[1:]) == [LEAF, LEAF]
+    assert tree.share[1:] == pytest.approx([np.average(label[s], weights=weight[s]) for s in (sides[best], ~sides[best])])
+    assert importance[best[0]] == 1
+    deep, _ = grow_tree(rows, label, np.random.default_rng(8), 2, 40, 30)
+    leaf = np.zeros(500, int)
+    while (inner := deep.feature[leaf] != LEAF).any():
+        at = leaf[inner]
+        leaf[inner] = deep.left[at] + (rows[inner, deep.feature[at]] > deep.last_left[at])
+    sizes = np.bincount(leaf, weight)
+    assert sizes[sizes > 0].min() >= 40 and len(sizes[sizes > 0]) > 2
+
+
+def test_deep_trees_need_no_more_jobs_than_shallow_ones(spark, viewers):
+    context, jobs = spark.sparkContext, {}
+    for depth in (2, 20):
+        context.setJobGroup(f"depth {depth}", "")
+        forest = fit_forest(viewers, FEATURES, trees=20, max_depth=depth)
+        jobs[depth] = len(context.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[2] == jobs[20] > 0
+    assert importance_table(forest, FEATURES)[0][0] == "recency" and sum(v for _, v in importance_table(forest, FEATURES)) == pytest.approx(1)
+    shuffled = fit_forest(viewers.orderBy("noise"), FEATURES, trees=20, max_depth=20)
+    chances = [{r.user_id: r.probability_churn for r in score(f, viewers).collect()} for f in (forest, shuffled)]
+    assert chances[0] == chances[1] and len(chances[0]) == 400
+
+
 @pytest.mark.parametrize("hashes", ["as they are", "first collides"])
 def test_repeated_rows(spark, monkeypatch, hashes):
     rows = [("a", None, 1.0), (None, "a", 1.0), ("a", None, 1.0), ("a", "b", float("nan")), ("a", "b", float("nan")), ("b", "a", None), (None, None, None)]
