@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from viewlapse.operators.activity import CATEGORIES, churn_labels, daily_activity, trailing_behaviour, with_age
+from viewlapse.operators.activity import CATEGORIES, churn_labels, daily_activity, deal_by_day, trailing_behaviour, with_age
 from viewlapse.operators.vocabulary import fit_vocabulary, load_vocabulary
 from viewlapse.plans.datasets import activity_dataset, activity_vocabulary, churn_dataset, user_features
 
@@ -140,3 +140,12 @@ def test_vocabulary_takes_the_most_frequent(spark):
 
 def test_nothing_gives_nothing(spark):
     assert activity_dataset(activity_of(spark, []), (14, 30)).count() == 0
+
+
+def test_a_longer_log_is_dealt_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr("viewlapse.operators.activity.ROWS_PER_TASK", 20)
+    aged = with_age(spark.createDataFrame(sessions_of(4), SCHEMA))
+    dealt = daily_activity(deal_by_day(aged, 401))
+    assert dealt.rdd.getNumPartitions() == 21
+    key = ["user_id", "age_days", "active_date", "sessions", "last_watch"]
+    assert sorted(dealt.select(*key).collect()) == sorted(daily_activity(aged).select(*key).collect())
