@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewlapse import settings
 from viewlapse.functions import days, nan_to_null, whole_days_between
 from viewlapse.jobs import common
-from viewlapse.operators.activity import daily_activity, period_behaviour, with_age
+from viewlapse.operators.activity import daily_activity, deal_by_day, period_behaviour, with_age
 from viewlapse.operators.audience import (
     country_of_viewing, distribution_shift, main_country, monthly_retention, rank_score, reach_by_group, survival)
 from viewlapse.operators.cleaning import latest_per_key, session_rates
@@ -100,10 +100,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far viewing behaviour has moved in each 14-day period from the period before, on which its churn model was
     trained: a large drift says that the model needs training again."""
     sessions = materialize(common.clean_sessions(spark, data_dir).select("user_id", "watch_date", "watch_duration_minutes"))
-    span = sessions.agg(F.max("watch_date").cast("string").alias("last"),
+    span = sessions.agg(F.count(F.lit(1)).alias("rows"), F.max("watch_date").cast("string").alias("last"),
                         F.coalesce(whole_days_between(F.min("watch_date"), F.max("watch_date")), F.lit(0)).alias("days")).first()
     periods = max((span["days"] - WINDOW - H) // H + 1, 0)
-    users = period_behaviour(daily_activity(with_age(sessions, last_date=span["last"])), 0, periods)
+    users = period_behaviour(daily_activity(deal_by_day(with_age(sessions, last_date=span["last"]), span["rows"])), 0, periods)
     shift = distribution_shift(users.withColumn("watch_minutes_30d", F.round("watch_minutes_30d", 6)),
                                ["recency_days", "sessions_30d", "watch_minutes_30d"], periods)
     cutoff = F.lit(span["last"]).cast("timestamp_ntz") - days(F.col("period") * H)
