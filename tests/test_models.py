@@ -48,6 +48,31 @@ def test_folds_side_by_side_equal_folds_in_turn(viewers):
     assert forest > 0.6
 
 
+def test_logistic_fit_needs_few_passes_and_ends_at_the_minimum(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(600, 3))
+    x[:, 1] = x[:, 0] + 0.02 * x[:, 1]  # nearly the same feature twice
+    label = (draw.random(600) < 1 / (1 + np.exp(-x[:, 0] - 1))).astype(int)
+    rows = spark.createDataFrame([(*map(float, r), int(y)) for r, y in zip(x, label)], "a double, b double, c double, churn int")
+    context = spark.sparkContext
+    context.setJobGroup("logistic", "")
+    model = fit_logistic(rows, ["a", "b", "c"], c=2.0)
+    assert len(context.statusTracker().getJobIdsForGroup("logistic")) <= 20
+    context.setLocalProperty("spark.jobGroup.id", None)
+    miss = 1 / (1 + np.exp(-x @ model.coefficients - model.intercept)) - label
+    assert np.abs(x.T @ miss + model.coefficients / 2).max() < 1e-4 and abs(miss.sum()) < 1e-4
+    chances = [r.probability_churn for r in score(model, rows).orderBy("a").collect()]
+    assert chances == pytest.approx((miss + label)[np.argsort(x[:, 0])])
+
+
+def test_logistic_fit_on_one_class_gives_that_class(spark):
+    for only in (0, 1):
+        rows = spark.createDataFrame([(1.0, only), (2.0, only)], "a double, churn int")
+        assert [r.probability_churn for r in score(fit_logistic(rows, ["a"]), rows).collect()] == [only, only]
+    with pytest.raises(ValueError, match="missing"):
+        fit_logistic(spark.createDataFrame([(1.0, 0), (None, 1)], "a double, churn int"), ["a"])
+
+
 def test_a_tree_splits_where_the_classes_part_best():
     draw = np.random.default_rng(3)
     rows = draw.integers(0, 9, (500, 2)).astype(np.uint8)
