@@ -7,11 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from viewlapse.jobs import features, labels, sessions
+from viewlapse.jobs import common, features, labels, sessions
 from viewlapse.operators import metrics, models
 from viewlapse.operators.features import share_column_names
 from viewlapse.operators.profiling import impute_median
+from viewlapse.plans.datasets import churn_dataset, compact_dataset
 from viewlapse.plans.evaluation import training_split
+from viewlapse.plans.sessions import latest_session_time
 from viewlapse.session import checkpoint_dir, materialize, release
 
 
@@ -62,3 +64,20 @@ def test_release_deletes_what_was_materialised(spark):
     before = set(os.listdir(checkpoint_dir(spark)))
     assert materialize(spark.range(5)).count() == 5
     assert release(spark) == 1 and set(os.listdir(checkpoint_dir(spark))) == before
+
+
+def test_latest_session_time_is_that_of_the_last_received_record(spark):
+    rows = [(1, "s1", "u1", "2025-03-09"), (2, "s1", "u1", "2025-03-01"), (3, "s2", "u1", "2025-03-04"), (4, "s3", None, "2025-03-20")]
+    log = spark.createDataFrame(rows, "ingest_seq long, session_id string, user_id string, watch_date string").withColumn(
+        "watch_date", F.col("watch_date").cast("timestamp"))
+    assert latest_session_time(log).startswith("2025-03-04")
+    assert latest_session_time(log.limit(0)) is None
+
+
+def test_per_user_tables_need_no_more_than_the_behaviour_columns(spark, sf_dir):
+    whole = common.recent_joined_sessions(spark, sf_dir, (14,))
+    narrow = common.recent_joined_sessions(spark, sf_dir, (14,), common.BEHAVIOUR_COLUMNS)
+    assert narrow.columns == list(common.BEHAVIOUR_COLUMNS)
+    for table in (compact_dataset, churn_dataset):
+        want, got = ([[round(v, 9) if isinstance(v, float) else v for v in r] for r in table(rows).orderBy("user_id").collect()] for rows in (whole, narrow))
+        assert want == got and len(got) > 0
