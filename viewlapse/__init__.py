@@ -3,7 +3,7 @@
 From a viewing-session log, a content catalog and subscriber profiles the
 library cleans and deduplicates the records, builds per-user recency,
 frequency, engagement, regularity and preference features at a cutoff,
-labels churn as inactivity over a horizon, trains and evaluates Spark ML
+labels churn as inactivity over a horizon, trains and evaluates churn
 classifiers, and returns cohort and data-quality reports as DataFrames.
 
 Subpackages:
