@@ -9,6 +9,7 @@ import pytest
 
 from viewlapse.sources import WATCH_HISTORY_SCHEMA
 from viewlapse.streaming import read_current, session_dedup_stream, session_table_merge, user_activity_stream
+from viewlapse.streaming.changelog import read_epochs
 from viewlapse.streaming.merges import latest_session
 from viewlapse.streaming.streams import read_user_activity
 
@@ -50,6 +51,18 @@ def test_user_activity_follows_sessions_that_move(spark, tmp_path, log, order):
         assert {r.user_id: (r.last_watch, r.sessions) for r in read_user_activity(spark, table).collect()} == activity(arrived)
 
 
+def test_records_sent_again_unchanged_move_no_sessions(spark, tmp_path, log):
+    source, table, checkpoint = (str(tmp_path / n) for n in ("source", "table", "checkpoint"))
+    sessions = [(f"s{i}", u, t, i) for i, (_, u, t, _) in enumerate(log[:20])]
+    again = [(s, u, t, i + 20) for s, u, t, i in sessions]
+    lacking = [(s, None, t, i + 40) for s, _, t, i in sessions]
+    for k in range(3):
+        arrive(spark, source, sessions + again + lacking, [k])
+        user_activity_stream(spark, source, table, checkpoint, files_per_batch=1).awaitTermination()
+        assert read_epochs(spark, f"{table}/moves", k, k).count() == (20 if k == 0 else 0)
+        assert {r.user_id: (r.last_watch, r.sessions) for r in read_user_activity(spark, table).collect()} == activity(sessions)
+
+
 @pytest.mark.parametrize("start", [session_dedup_stream, session_table_merge])
 def test_sessions_stay_the_last_received_after_a_restart(spark, tmp_path, log, start):
     source, table, checkpoint = (str(tmp_path / n) for n in ("source", "table", "checkpoint"))

user_activity_stream: note only real moves and work out user changes once

Symptom: each batch read its own rows and the log of moves several times, and worked out the changes per user twice.
Evidence: 4.2 million log records made the stream read 64.6 million rows; every batch read and shuffled all earlier moves, though a record sent again mostly changes neither user nor time.
Fix: a record sent again unchanged is no longer noted as a loss and a gain, earlier sessions are matched in one join, the changes per user are computed once, and earlier moves are read only when a user loses a session later than any gained in the batch.
Effect: at 1 GB of input CPU 2124 -> 1482 s, shuffle 13.62 -> 10.73 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 7.94 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 783 -> 117 MB; at 6 GB of input CPU 8264 -> 6687 s, shuffle 81.38 -> 64.05 GB, spill 0.73 -> 0.00 GB, read 65.79 -> 47.77 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 1045 -> 570 MB; with hot keys, at 1 GB of input CPU 1709 -> 1946 s, shuffle 13.17 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 10.00 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 841 -> 706 MB.

@@ -93,10 +93,10 @@ def user_activity_stream(spark: SparkSession, source_path: str, table_path: str,
     """Keep each user's last session time and distinct session count current.
 
     Each micro-batch upserts its sessions into a session table and notes in ``moves``
-    which user gains or loses a session, and of what time. Only records of the batch's own
-    sessions are looked up; counts and times are carried forward per user. A user who loses the latest
-    session gets the latest remaining one from the moves. A
-    user left without sessions gets a zero row that hides it on read.
+    which user gains or loses a session, and of what time; a record sent again with the same user and time
+    moves nothing. Only records of the batch's own sessions are looked up; counts and times are carried
+    forward per user. Earlier moves are read only when a user loses a session later than any gained in the
+    batch, to find the latest remaining one. A user left without sessions gets a zero row that hides it on read.
     Replaying a batch rewrites the same rows, so restarts do not double count.
     """
     sessions_path, moves_path, users_path = (os.path.join(table_path, name) for name in ("sessions", "moves", "users"))
@@ -108,31 +108,36 @@ def user_activity_stream(spark: SparkSession, source_path: str, table_path: str,
         earlier = read_epochs(session, sessions_path, 0, epoch_id - 1)
         write_epoch(batch, sessions_path, epoch_id, latest_session, "session_id")
         new = read_epochs(session, sessions_path, epoch_id, epoch_id).select(*version)
-        earlier = new.limit(0) if earlier is None else earlier.select(*version)
-        known = latest_session(earlier.join(new.select("session_id").hint("shuffle_hash"), on="session_id", how="left_semi"))
-        old = known.select("session_id", F.struct("user_id", "watch_date", F.lit(-1).alias("n")).alias("_old"), F.col("ingest_seq").alias("_seq"))
+        earlier = new.limit(0) if earlier is None else earlier
+        old = earlier.select("session_id", F.struct("user_id", "watch_date", F.lit(-1).alias("n")).alias("_old"), F.col("ingest_seq").alias("_seq"))
+        known = latest_per_key(new.hint("shuffle_hash").join(old, on="session_id", how="left"), "session_id", order="_seq")
         gained = F.struct("user_id", "watch_date", F.lit(1).alias("n"))
-        moves = (new.join(old, on="session_id", how="left").where("_seq is null or ingest_seq > _seq")
+        stays = (F.col("user_id") == F.col("_old.user_id")) & (F.col("watch_date") == F.col("_old.watch_date"))
+        moves = (known.where("_seq is null or ingest_seq > _seq").where(~F.coalesce(stays, F.lit(False)))
                  .select(F.explode(F.array(gained, "_old")).alias("m")).where("m is not null").select("m.*"))
         write_epoch(moves, moves_path, epoch_id)
 
-        change = read_epochs(session, moves_path, epoch_id, epoch_id).groupBy("user_id").agg(
+        moved = read_epochs(session, moves_path, epoch_id, epoch_id)
+        change = moved.groupBy("user_id").agg(
             F.sum("n").alias("_change"), F.max(F.when(F.col("n") > 0, F.col("watch_date"))).alias("_gained"),
-            F.max(F.when(F.col("n") < 0, F.col("watch_date"))).alias("_lost"))
+            F.max(F.when(F.col("n") < 0, F.col("watch_date"))).alias("_lost")).persist()
         before = read_current(session, users_path, latest_user_row, upto_epoch=epoch_id - 1)
         if before is None:
             before = session.createDataFrame([], "user_id string, last_watch timestamp_ntz, sessions bigint, _epoch bigint")
-        users = change.join(before.drop("_epoch"), on="user_id", how="left").select(
-            "user_id", F.greatest("last_watch", "_gained").alias("_last"), "_lost",
-            (F.coalesce("sessions", F.lit(0)) + F.col("_change")).cast("bigint").alias("sessions"))
-        unsure = F.coalesce(F.col("_lost") >= F.col("_last"), F.lit(False))
-        remaining = (read_epochs(session, moves_path, 0, epoch_id).join(users.where(unsure).select("user_id"), on="user_id", how="left_semi")
+        unsure = F.coalesce(F.col("_lost") > F.col("_gained"), F.col("_lost").isNotNull())
+        losers = change.where(unsure).select("user_id")
+        past = read_epochs(session, moves_path, 0, epoch_id) if losers.count() else moved.limit(0)
+        remaining = (past.join(losers, on="user_id", how="left_semi")
                      .groupBy("user_id", "watch_date").agg(F.sum("n").alias("_n")).where("_n > 0")
                      .groupBy("user_id").agg(F.max("watch_date").alias("_remaining")))
-        rows = users.join(remaining, on="user_id", how="left").select(
-            "user_id", F.when(unsure, F.col("_remaining")).otherwise(F.col("_last")).alias("last_watch"), "sessions",
+        rows = change.join(before.drop("_epoch"), on="user_id", how="left").join(remaining, on="user_id", how="left").select(
+            "user_id", F.when(unsure, F.col("_remaining")).otherwise(F.greatest("last_watch", "_gained")).alias("last_watch"),
+            (F.coalesce("sessions", F.lit(0)) + F.col("_change")).cast("bigint").alias("sessions"),
             F.lit(int(epoch_id)).cast("bigint").alias("_epoch"))
-        write_epoch(rows, users_path, epoch_id)
+        try:
+            write_epoch(rows, users_path, epoch_id)
+        finally:
+            change.unpersist()
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now).start()
