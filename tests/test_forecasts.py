@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from viewlapse.jobs import evaluation, forecasts
 from viewlapse.operators import metrics, models
-from viewlapse.sources import read_csv_table, write_csv
+from viewlapse.sources import WATCH_HISTORY_SCHEMA, read_csv_table, write_csv
 
 
 def test_backtest_keeps_up_with_recency(spark, sf_dir):
@@ -17,6 +19,20 @@ def test_backtest_keeps_up_with_recency(spark, sf_dir):
     assert known and sum(r.model_auc - r.recency_auc for r in known) / len(known) >= -0.05
 
 
+def test_snapshots_add_up_periods_without_shuffling_a_copy_for_each(spark, tmp_path):
+    """Made-up log: a busy user, one seen twice, one session sent twice and records that lack a key."""
+    end = dt.datetime(2024, 6, 30, 18)
+    seen = [("busy", f"b{i}", i // 5, 1.0) for i in range(300)] + [("rare", "r0", 20, None), ("rare", "r1", 35, float("nan")), ("rare", "r1", 36, 7.0)]
+    seen += [(None, "n0", 20, 5.0), ("undated", "n1", None, 5.0)]
+    rows = [(s, u, None, None if ago is None else end - dt.timedelta(days=ago), None, m, 50.0, None, None, None, None, None, i) for i, (u, s, ago, m) in enumerate(seen)]
+    spark.createDataFrame(rows, WATCH_HISTORY_SCHEMA).write.parquet(str(tmp_path / "watch_history.parquet"))
+    found = forecasts.labelled_snapshots(spark, str(tmp_path))
+    assert {((end - r.cutoff).days, *r[1:]) for r in found.collect()} == {
+        (14, "busy", 0, 35, 70, 150, 150.0, 0), (28, "busy", 0, 35, 70, 150, 150.0, 0), (14, "rare", 6, 1, 1, 2, 7.0, 1), (28, "rare", 8, 0, 1, 1, 7.0, 0)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert "Exchange" not in plan.partition("Generate")[0]  # above it are the steps that follow the copies
+
+
 def test_users_who_stay_away_are_more_at_risk(spark, data_root):
     users = forecasts.at_risk_users(spark, f"{data_root}/sf0.1")
     away, recent = users.agg(F.avg(F.when(F.col("recency_days") >= 15, F.col("churn_probability"))),

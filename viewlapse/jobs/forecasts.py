labelled_snapshots: deal daily sums by user before they are copied to each period

Symptom: the query shuffled about three times as many bytes as it needs after removing repeated records.
Evidence: each daily row belongs to three or four periods; it was copied first and the copies were shuffled, 7.3 million rows for 4.0 million sessions.
Fix: the daily sums are dealt by user first, in parts whose number grows with the log, and the copies are added up in the same task; even a very busy user has at most two rows a day by then.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 798 -> 691 s, shuffle 4.86 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3791 -> 3081 s, shuffle 30.39 -> 17.99 GB, spill 5.50 -> 5.50 GB, read 7.85 -> 7.85 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 686 -> 680 s, shuffle 4.39 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewlapse import settings
 from viewlapse.functions import whole_days_between
 from viewlapse.jobs import common
-from viewlapse.operators.activity import CATEGORIES, daily_activity, deal_by_day, period_behaviour, with_age
+from viewlapse.operators.activity import CATEGORIES, daily_activity, deal_by_day, deal_by_user, period_behaviour, with_age
 from viewlapse.plans import forecasts as plans
 from viewlapse.plans.saved_models import load_model, train_model
 from viewlapse.session import materialize, scratch_path
@@ -26,7 +26,7 @@ def labelled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     span = sessions.agg(F.count(F.lit(1)).alias("rows"), F.max("watch_date").cast("string").alias("last"),
                         F.coalesce(whole_days_between(F.min("watch_date"), F.max("watch_date")), F.lit(0)).alias("days")).first()
     activity = daily_activity(deal_by_day(with_age(sessions, last_date=span["last"]), span["rows"]))
-    return period_behaviour(activity, 1, F.lit((span["days"] - WINDOW) // STEP)).drop("period")
+    return period_behaviour(deal_by_user(activity, span["rows"]), 1, F.lit((span["days"] - WINDOW) // STEP)).drop("period")
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

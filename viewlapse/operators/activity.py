@@ -41,8 +41,20 @@ def deal_by_day(aged: DataFrame, rows: int) -> DataFrame:
 
     For a whole log: :func:`daily_activity` then needs no other shuffle, and the memory of its tasks doesn't grow with the log.
     """
-    parts = max(aged.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
-    return aged.repartition(parts, "user_id", "age_days")
+    return aged.repartition(_parts(aged, rows), "user_id", "age_days")
+
+
+def deal_by_user(activity: DataFrame, rows: int) -> DataFrame:
+    """``activity`` of about ``rows`` sessions, dealt by user in parts of bounded size.
+
+    For many periods: :func:`period_behaviour` repeats each row for every period it belongs to, and then adds the
+    copies up where they are instead of shuffling them. A user has at most two rows a day, however many sessions.
+    """
+    return activity.repartition(_parts(activity, rows), "user_id")
+
+
+def _parts(df: DataFrame, rows: int) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
 
 
 def daily_activity(aged: DataFrame, by: Sequence[str] = (), time_col: str = "watch_date") -> DataFrame:
